@@ -7,7 +7,7 @@ checks into one table of failure counts, one aggregate pass per table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,12 +104,12 @@ class Check:
     check: str
     column: str
     kind: str  # "rows" (count_if of a predicate), "unique" or "accepted"
-    predicate: Column | None = None
+    predicate: Callable[[], Column] | None = None  # built when the report runs
     keys: tuple[str, ...] = ()
 
 
 def not_null(table: str, col: str) -> Check:
-    return Check(table, "not_null", col, "rows", F.col(col).isNull())
+    return Check(table, "not_null", col, "rows", lambda: F.col(col).isNull())
 
 
 def unique(table: str, keys: Sequence[str]) -> Check:
@@ -121,11 +121,11 @@ def accepted_values(table: str, col: str) -> Check:
 
 
 def aqi_range(table: str, col: str = "us_aqi", lo: float = 0, hi: float = 500) -> Check:
-    return Check(table, "aqi_range", col, "rows", out_of_range(col, lo, hi))
+    return Check(table, "aqi_range", col, "rows", lambda: out_of_range(col, lo, hi))
 
 
 def non_negative(table: str, cols: Sequence[str] = POLLUTANTS) -> Check:
-    return Check(table, "non_negative", ",".join(cols), "rows", any_negative(cols))
+    return Check(table, "non_negative", ",".join(cols), "rows", lambda: any_negative(cols))
 
 
 def _result(table: str, check: str, column: str, failures: Column) -> Column:
@@ -149,7 +149,7 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
         row_checks = [c for c in checks if c.table == name and c.kind == "rows"]
         if row_checks:
             structs = [
-                _result(c.table, c.check, c.column, F.count_if(c.predicate)) for c in row_checks
+                _result(c.table, c.check, c.column, F.count_if(c.predicate())) for c in row_checks
             ]
             parts.append(df.agg(F.array(*structs).alias("r")).select(F.inline("r")))
         for c in checks:
