@@ -33,8 +33,10 @@ def hourly_merge_rows(bronze: DataFrame) -> DataFrame:
 def merge_hourly(spark: SparkSession, path: str, bronze_batch: DataFrame) -> DataFrame:
     """Upsert a bronze batch into the keyed hourly table; the latest load of a reading wins.
 
-    Latest is the greatest run_ts, then the greatest ingested_at text; the
-    table is partitioned by reading day, so a batch rewrites only its days.
+    Latest is the greatest run_ts, then the greatest ingested_at text; rows
+    still tied but differing are settled by their values (greatest first), so
+    the result never depends on batch order. The table is partitioned by
+    reading day, so a batch rewrites only its days.
     """
     rows = hourly_merge_rows(bronze_batch)
     return upsert_latest(spark, path, rows, HOURLY_KEY, ("run_ts", "ingested_at"), ("date",))
