@@ -42,22 +42,30 @@ def _day_groups(staged: DataFrame, keys: Keys) -> list[Column]:
     return [F.col(k) for k in keys] + [F.to_date("observed_at").alias("observed_at")]
 
 
-def daily_aqi_mean(hourly_staged: DataFrame, keys: Keys = ()) -> DataFrame:
-    """Hourly readings to daily means of both indices, unrounded.
+def hourly_daily_means(hourly_staged: DataFrame, keys: Keys = (), pollutant_digits: int = 2) -> DataFrame:
+    """Hourly readings to one row per series and day, for both marts at once.
 
-    NULLs are skipped per column; every reading counts (repeats, all sensors).
-    Each index also carries its exact decimal twin for rounding after a merge.
+    Both indices are unrounded means (NULLs skipped, every reading counts) and
+    carry exact decimal twins for rounding after the source merge; the six
+    pollutants are means rounded half away from zero. Jobs that need only one
+    mart get only its columns: Catalyst prunes the unused aggregates.
     """
     aggs = []
     for c in INDICES:
         aggs += [F.avg(c).alias(c), F.avg(F.col(c).try_cast(EXACT)).cast(EXACT).alias(c + _X)]
+    aggs += [rounded_mean(c, pollutant_digits).alias(c) for c in POLLUTANTS]
     return hourly_staged.groupBy(*_day_groups(hourly_staged, keys)).agg(*aggs)
 
 
+def daily_aqi_mean(hourly_staged: DataFrame, keys: Keys = ()) -> DataFrame:
+    """Hourly readings to daily means of both indices (with exact twins), unrounded."""
+    cols = [*keys, "observed_at"] + [x for c in INDICES for x in (c, c + _X)]
+    return hourly_daily_means(hourly_staged, keys).select(*cols)
+
+
 def daily_pollutant_mean(hourly_staged: DataFrame, keys: Keys = (), digits: int = 2) -> DataFrame:
     """Hourly readings to daily pollutant means rounded half away from zero."""
-    aggs = [rounded_mean(c, digits).alias(c) for c in POLLUTANTS]
-    return hourly_staged.groupBy(*_day_groups(hourly_staged, keys)).agg(*aggs)
+    return hourly_daily_means(hourly_staged, keys, digits).select(*keys, "observed_at", *POLLUTANTS)
 
 
 def union_sources(historical: DataFrame, hourly_daily: DataFrame) -> DataFrame:
@@ -85,25 +93,36 @@ def _rolling_window(keys: Keys, frame: str, n: int):
     raise ValueError(f"frame must be 'rows' or 'days', not {frame!r}")
 
 
-def rolling_mean(
-    daily: DataFrame, col: str = "us_aqi", n: int = 7, keys: Keys = (), frame: str = "rows"
-) -> Column:
-    """Mean of an already rounded (one decimal) daily value over a trailing frame.
+def with_rolling_mean(
+    daily: DataFrame,
+    col: str = "us_aqi",
+    n: int = 7,
+    keys: Keys = (),
+    frame: str = "rows",
+    out: str = "us_aqi_7d_avg",
+) -> DataFrame:
+    """Add the mean of an already rounded (one decimal) daily value over a trailing frame.
 
     ``frame="rows"`` takes this row and the n-1 before it whatever their dates;
     ``"days"`` takes the rows dated within n-1 days before. NULLs hold a slot
     but are not averaged. Values are summed as integer tenths, so the half-away
     rounding of the mean is exact; NaN or infinity in the frame propagates.
+    Each frame aggregate is computed once.
     """
     w = _rolling_window(keys, frame, n)
     v = F.col(col)
     finite = ~(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
-    tenths = F.when(finite, F.round(v * 10).cast("long"))
-    s = F.sum(tenths).over(w)
-    c = F.count(tenths).over(w)
-    plain = F.avg(v).over(w)
+    framed = daily.withColumns(
+        {
+            "_s": F.sum(F.when(finite, F.round(v * 10).cast("long"))).over(w),
+            "_c": F.count(F.when(finite, v)).over(w),
+            "_p": F.avg(v).over(w),
+        }
+    )
+    s, c, plain = F.col("_s"), F.col("_c"), F.col("_p")
     exact = F.signum(s) * F.floor((F.abs(s) * 2 + c) / (c * 2)) / F.lit(10.0)
-    return F.when(F.isnan(plain) | (F.abs(plain) == F.lit(float("inf"))), plain).otherwise(exact)
+    value = F.when(F.isnan(plain) | (F.abs(plain) == F.lit(float("inf"))), plain).otherwise(exact)
+    return framed.withColumn(out, value).drop("_s", "_c", "_p")
 
 
 def history_index_rows(historical_staged: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -121,32 +140,54 @@ def mart_daily_aqi(
     frame: str = "rows",
     n: int = 7,
 ) -> DataFrame:
-    """Daily AQI mart: merged daily indices, trailing mean and health category.
+    """Daily AQI mart: merged daily indices, trailing mean and health category."""
+    return mart_daily_aqi_from_daily(
+        historical_staged, hourly_daily_means(hourly_staged, keys), keys, frame, n
+    )
 
-    The category and the trailing mean both read the rounded daily value.
+
+def mart_daily_aqi_from_daily(
+    historical_staged: DataFrame,
+    hourly_daily: DataFrame,
+    keys: Keys = (),
+    frame: str = "rows",
+    n: int = 7,
+) -> DataFrame:
+    """The daily AQI mart from staged history and :func:`hourly_daily_means`.
+
+    The category and the trailing mean both read the rounded daily value. With
+    series keys, the merged daily rows are hash-partitioned by those keys once,
+    and both the merge and the window reuse that partitioning; a series holds
+    at most one row per calendar day, so no partition grows with the data.
     """
-    combined = union_sources(
-        history_index_rows(historical_staged, keys), daily_aqi_mean(hourly_staged, keys)
-    )
+    index_cols = [*keys, "observed_at"] + [x for c in INDICES for x in (c, c + _X)]
+    combined = union_sources(history_index_rows(historical_staged, keys), hourly_daily.select(*index_cols))
+    if keys:
+        combined = combined.repartition(*keys)
     daily = merge_daily(combined, keys)
-    return daily.select(
+    rolled = with_rolling_mean(daily, "us_aqi", n, keys, frame)
+    return rolled.select(
         *keys,
         "observed_at",
         "us_aqi",
         "european_aqi",
-        rolling_mean(daily, "us_aqi", n, keys, frame).alias("us_aqi_7d_avg"),
+        "us_aqi_7d_avg",
         aqi_category("us_aqi").alias("aqi_category"),
     )
 
 
 def mart_pollutants(historical_staged: DataFrame, hourly_staged: DataFrame, keys: Keys = ()) -> DataFrame:
-    """Pollutant mart: history lines as they are plus rounded hourly daily means.
+    """Pollutant mart: history lines as they are plus rounded hourly daily means."""
+    return mart_pollutants_from_daily(historical_staged, hourly_daily_means(hourly_staged, keys), keys)
+
+
+def mart_pollutants_from_daily(historical_staged: DataFrame, hourly_daily: DataFrame, keys: Keys = ()) -> DataFrame:
+    """The pollutant mart from staged history and :func:`hourly_daily_means`.
 
     Nothing is merged, so a day in both sources (or in repeated lines) repeats.
     """
     cols = [*keys, "observed_at", *POLLUTANTS]
-    hist = historical_staged.select(*cols)
-    return union_sources(hist, daily_pollutant_mean(hourly_staged, keys).select(*cols))
+    return union_sources(historical_staged.select(*cols), hourly_daily.select(*cols))
 
 
 def order_by_time(df: DataFrame, keys: Keys = ()) -> DataFrame:

@@ -141,12 +141,12 @@ def refresh_daily_aqi(
             .select(*keys, "observed_at", "us_aqi", "european_aqi", "bucket")
         )
         daily = kept.unionByName(fresh)
-    mart = daily.select(
+    mart = agg.with_rolling_mean(daily, "us_aqi", 7, keys, "rows").select(
         *keys,
         "observed_at",
         "us_aqi",
         "european_aqi",
-        agg.rolling_mean(daily, "us_aqi", 7, keys, "rows").alias("us_aqi_7d_avg"),
+        "us_aqi_7d_avg",
         aqi_category("us_aqi").alias("aqi_category"),
         "bucket",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators import aggregates as agg
 from airshed.operators import quality as q
 from airshed.plans import inputs
 from airshed.schemas import POLLUTANTS
@@ -70,14 +71,16 @@ def quality_report_of(stg_hourly: DataFrame, stg_historical: DataFrame, mart_dai
 def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the ten checks over staging and freshly built marts.
 
-    Each mart is read by several checks, so it is checkpointed once (to the
-    session's shared checkpoint folder) instead of being recomputed per check.
+    The hourly readings are scanned once: a single daily aggregate feeds both
+    marts. Each mart is read by several checks, so it is checkpointed once (to
+    the session's shared checkpoint folder) instead of being recomputed.
     """
-    aqi = inputs.daily_aqi(spark, root).checkpoint(eager=True)
-    pollutants = inputs.daily_pollutants(spark, root).checkpoint(eager=True)
-    return quality_report_of(
-        inputs.staged_hourly(spark, root), inputs.staged_history(spark, root), aqi, pollutants
-    )
+    stg_hourly = inputs.staged_hourly(spark, root)
+    stg_history = inputs.staged_history(spark, root).checkpoint(eager=True)
+    daily = agg.hourly_daily_means(stg_hourly, inputs.STATION).checkpoint(eager=True)
+    aqi = agg.mart_daily_aqi_from_daily(stg_history, daily, inputs.STATION).checkpoint(eager=True)
+    pollutants = agg.mart_pollutants_from_daily(stg_history, daily, inputs.STATION)
+    return quality_report_of(stg_hourly, stg_history, aqi, pollutants)
 
 
 def check_counts(report: DataFrame) -> DataFrame:

@@ -18,21 +18,22 @@ MART_DAILY_AQI_COLUMNS = ("us_aqi", "european_aqi", "us_aqi_7d_avg", "aqi_catego
 def build_mart_daily_aqi(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Rebuild the per-station daily AQI mart in full and return it sorted.
 
-    The table is written sorted by station and day (range-partitioned, so the
-    sort is spread over all tasks) and read back, which also cuts lineage for
-    whatever reads the mart next.
+    The window leaves every task's rows clustered by station and sorted by
+    day, so the files are written in that order without another shuffle; the
+    table read back (which cuts lineage for whatever reads the mart next) is
+    returned in station and day order.
     """
     dest = dest or run_dir(spark, "mart_daily_aqi")
-    mart = inputs.daily_aqi(spark, root).orderBy("station_id", "observed_at")
-    stored = publish_table(mart, "mart_daily_aqi", dest)
+    mart = inputs.daily_aqi(spark, root)
+    stored = publish_table(mart, "mart_daily_aqi", dest, sort_by=["station_id", "observed_at"])
     return stored.orderBy("station_id", "observed_at")
 
 
 def build_mart_pollutants(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Rebuild the per-station pollutant mart in full and return it sorted."""
     dest = dest or run_dir(spark, "mart_pollutants")
-    mart = inputs.daily_pollutants(spark, root).orderBy("station_id", "observed_at")
-    stored = publish_table(mart, "mart_pollutants", dest)
+    mart = inputs.daily_pollutants(spark, root)
+    stored = publish_table(mart, "mart_pollutants", dest, sort_by=["station_id", "observed_at"])
     return stored.orderBy("station_id", "observed_at")
 
 

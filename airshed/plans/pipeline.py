@@ -51,15 +51,19 @@ def refresh(
     stg_historical = sinks.publish_view(cleaning.stage_historical(silver_history), "stg_historical")
 
     order = ["station_id", "observed_at"]
+    # One pass over the hourly silver feeds both marts.
+    daily = agg.hourly_daily_means(stg_hourly, inputs.STATION).checkpoint(eager=True)
     aqi = sinks.publish_table(
-        agg.mart_daily_aqi(stg_historical, stg_hourly, inputs.STATION).orderBy(*order),
+        agg.mart_daily_aqi_from_daily(stg_historical, daily, inputs.STATION),
         "mart_daily_aqi",
         f"{out}/marts/daily_aqi",
+        sort_by=order,
     )
     pollutants = sinks.publish_table(
-        agg.mart_pollutants(stg_historical, stg_hourly, inputs.STATION).orderBy(*order),
+        agg.mart_pollutants_from_daily(stg_historical, daily, inputs.STATION),
         "mart_pollutants",
         f"{out}/marts/pollutants",
+        sort_by=order,
     )
 
     clock = now.astimezone(dt.timezone.utc).replace(tzinfo=None) if now.tzinfo else now

@@ -22,8 +22,14 @@ def _spread(df: DataFrame, by: str, files_per_partition: int | None) -> DataFram
 def append_partitioned(
     df: DataFrame, path: str, by: str = "date", files_per_partition: int | None = None
 ) -> None:
-    """Append Parquet partitioned by day; rows are never deduplicated."""
-    _spread(df, by, files_per_partition).write.mode("append").partitionBy(by).parquet(path)
+    """Append Parquet partitioned by day; rows are never deduplicated.
+
+    By default rows are rebalanced on the partition column: adaptive execution
+    then packs small days into one task each and splits a very large day over
+    several, so files stay near the advisory partition size either way.
+    """
+    out = _spread(df, by, files_per_partition) if files_per_partition else df.hint("rebalance", by)
+    out.write.mode("append").partitionBy(by).parquet(path)
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:
