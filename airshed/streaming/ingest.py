@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.cleaning import hourly_to_silver
 from airshed.operators.merge import read_if_exists
-from airshed.schemas import BRONZE_HOURLY, SILVER_HOURLY_COLUMNS
+from airshed.schemas import BRONZE_HOURLY, SILVER_HOURLY, SILVER_HOURLY_COLUMNS
 from airshed.sources.sinks import append_partitioned
 from airshed.streaming.runner import run_until_drained
 
@@ -98,4 +98,7 @@ def ingest_hourly_incremental(
         ingest_batch(df.sparkSession, df, dest, rejects, batch_id, now, gate)
 
     run_until_drained(stream.writeStream.foreachBatch(each), checkpoint)
-    return spark.read.parquet(dest).select(*SILVER_HOURLY_COLUMNS)
+    silver = read_if_exists(spark, dest)
+    if silver is None:  # nothing accepted yet
+        return spark.createDataFrame([], SILVER_HOURLY).select(*SILVER_HOURLY_COLUMNS)
+    return silver.select(*SILVER_HOURLY_COLUMNS)

@@ -77,3 +77,13 @@ def assert_same(spark_df, expected, rel: float = 1e-9) -> None:
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} expected"
     for i, (x, y) in enumerate(zip(a, b)):
         assert all(_same(p, q, rel) for p, q in zip(x, y)), f"row {i}: {x} != {y}"
+
+
+def assert_frames_close(got, expected, rel: float = 1e-9) -> None:
+    """Two Spark frames hold the same multiset of rows (floats within ``rel``)."""
+    assert got.columns == expected.columns, (got.columns, expected.columns)
+    a = _rows([tuple(r) for r in got.collect()])
+    b = _rows([tuple(r) for r in expected.collect()])
+    assert len(a) == len(b), f"{len(a)} rows, {len(b)} expected"
+    for i, (x, y) in enumerate(zip(a, b)):
+        assert all(_same(p, q, rel) for p, q in zip(x, y)), f"row {i}: {x} != {y}"
