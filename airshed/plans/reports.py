@@ -160,26 +160,27 @@ def worst_days_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def unhealthy_streaks(spark: SparkSession, root: str, above: float = 100.0) -> DataFrame:
     """Per station, the longest run of consecutive days with daily US AQI above 100.
 
-    Gaps and islands: over the qualifying days of a station, day number minus
-    row number is constant along a run of consecutive days.
+    Gaps and islands in one pass over the mart: within a station's qualifying
+    days (and separately its other days), day number minus row number is
+    constant along a run of consecutive days. The window, the run grouping and
+    the per-station pick all reuse the mart's partitioning by station, so no
+    further shuffle happens; a station without a qualifying day gets 0.
     """
     mart = inputs.daily_aqi(spark, root).select("station_id", "observed_at", "us_aqi")
-    hot = mart.where(F.col("us_aqi") > F.lit(above))
-    w = Window.partitionBy("station_id").orderBy("observed_at")
+    flagged = mart.withColumn("hot", F.coalesce(F.col("us_aqi") > F.lit(above), F.lit(False)))
+    w = Window.partitionBy("station_id", "hot").orderBy("observed_at")
     runs = (
-        hot.withColumn("island", F.unix_date("observed_at") - F.row_number().over(w))
-        .groupBy("station_id", "island")
+        flagged.withColumn("island", F.unix_date("observed_at") - F.row_number().over(w))
+        .groupBy("station_id", "hot", "island")
         .agg(
             F.count(F.lit(1)).cast("int").alias("days"),
             F.min("observed_at").alias("start"),
             F.max("observed_at").alias("end"),
         )
     )
-    best = runs.groupBy("station_id").agg(
-        F.max(F.struct("days", (-F.unix_date("start")).alias("neg_start"), "start", "end")).alias("b")
-    )
-    every = mart.select("station_id").distinct()
-    return every.join(best, "station_id", "left").select(
+    longest = F.struct("days", (-F.unix_date("start")).alias("neg_start"), "start", "end")
+    best = runs.groupBy("station_id").agg(F.max(F.when(F.col("hot"), longest)).alias("b"))
+    return best.select(
         "station_id",
         F.coalesce(F.col("b.days"), F.lit(0)).alias("longest_days"),
         F.col("b.start").alias("streak_start"),
@@ -189,7 +190,14 @@ def unhealthy_streaks(spark: SparkSession, root: str, above: float = 100.0) -> D
 
 def history_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per station, every run of days missing from the history between its first and last day."""
-    days = inputs.staged_history(spark, root).select("station_id", "observed_at").distinct()
+    # History lines per station are bounded by the calendar: one shuffle by
+    # station serves both the de-duplication of days and the window.
+    days = (
+        inputs.staged_history(spark, root)
+        .select("station_id", "observed_at")
+        .repartition("station_id")
+        .distinct()
+    )
     w = Window.partitionBy("station_id").orderBy("observed_at")
     nxt = days.withColumn("next_day", F.lead("observed_at").over(w))
     gaps = nxt.where(F.datediff("next_day", "observed_at") > 1)
