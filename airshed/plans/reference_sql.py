@@ -9,7 +9,7 @@ means, as the Spark jobs do with decimals.
 
 from __future__ import annotations
 
-from airshed.schemas import EXTRAS, INDICES, MEASURES, POLLUTANTS
+from airshed.schemas import INDICES, MEASURES, POLLUTANTS
 
 _SCALE = "1000000"
 _STRICT = r"regexp_full_match(observed_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}') AND try_strptime(observed_at, '%Y-%m-%dT%H:%M') IS NOT NULL"
@@ -461,4 +461,29 @@ SELECT station_id, CAST(observed_at AS DATE) AS observed_at, count(*) AS reading
        avg(us_aqi) AS us_aqi, avg(european_aqi) AS european_aqi, avg(pm2_5) AS pm2_5
 FROM staged_hourly GROUP BY station_id, CAST(observed_at AS DATE)"""
 
-__all__ = [name for name in dir() if name.endswith("_SQL")] + ["EXTRAS"]
+
+SENSOR_FAULT_RATES_SQL = f"""
+SELECT station_id, sensor_id, count(*) AS readings,
+       count(*) FILTER (WHERE least({_POLL}) < 0 OR {" OR ".join(f"isnan({c})" for c in POLLUTANTS)}) AS fault_values,
+       count(*) FILTER (WHERE us_aqi IS NULL) AS missing_us_aqi,
+       count(*) FILTER (WHERE us_aqi < 0 OR us_aqi > 500 OR european_aqi < 0) AS index_out_of_range,
+       count(*) FILTER (WHERE observed_at IS NULL OR NOT ({_STRICT})) AS unusable_time,
+       count(*) FILTER (WHERE least({_POLL}) < 0 OR {" OR ".join(f"isnan({c})" for c in POLLUTANTS)}) / count(*) AS fault_share
+FROM hourly_readings GROUP BY station_id, sensor_id"""
+
+WEEKDAY_AQI_PROFILE_SQL = f"""{MART}
+SELECT station_id, CAST(isodow(observed_at) AS INTEGER) AS weekday, count(us_aqi) AS days, avg(us_aqi) AS mean_us_aqi
+FROM mart_daily_aqi GROUP BY station_id, isodow(observed_at)"""
+
+CATEGORY_TRANSITIONS_SQL = f"""{MART},
+p AS (
+  SELECT station_id, aqi_category AS from_category,
+         lead(aqi_category) OVER (PARTITION BY station_id ORDER BY observed_at) AS to_category,
+         lead(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at) AS next_day, observed_at
+  FROM mart_daily_aqi
+)
+SELECT station_id, from_category, to_category, count(*) AS transitions
+FROM p WHERE date_diff('day', observed_at, next_day) = 1
+GROUP BY ALL"""
+
+__all__ = [name for name in dir() if name.endswith("_SQL")]

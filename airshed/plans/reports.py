@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.operators.joins import attach
 from airshed.plans import inputs
 from airshed.plans.marts import pm_flags
+from airshed.functions import strict_minute
 from airshed.schemas import POLLUTANTS
 
 
@@ -288,3 +289,54 @@ def sensor_agreement(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("sensors"), F.min("lo").alias("min_pm2_5"), F.max("hi").alias("max_pm2_5")
     )
     return out.where(F.col("sensors") >= 2).withColumn("spread", F.col("max_pm2_5") - F.col("min_pm2_5"))
+
+
+def sensor_fault_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and sensor: how often its bronze readings carry fault signs.
+
+    A reading shows a fault value when any pollutant is negative (sensor codes
+    such as -1 and -999) or NaN. Also counted: readings without a US AQI,
+    index values outside their valid range, and unusable reading times.
+    ``fault_share`` is fault readings over all readings, for maintenance lists.
+    """
+    bronze = inputs.bronze_hourly(spark, root)
+    fault = (F.least(*[F.col(c) for c in POLLUTANTS]) < 0) | F.greatest(*[F.isnan(c) for c in POLLUTANTS])
+    bad_index = (F.col("us_aqi") < 0) | (F.col("us_aqi") > 500) | (F.col("european_aqi") < 0)
+    out = bronze.groupBy("station_id", "sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.coalesce(fault, F.lit(False))).alias("fault_values"),
+        F.count_if(F.col("us_aqi").isNull()).alias("missing_us_aqi"),
+        F.count_if(F.coalesce(bad_index, F.lit(False))).alias("index_out_of_range"),
+        F.count_if(strict_minute("observed_at").isNull()).alias("unusable_time"),
+    )
+    return out.withColumn("fault_share", F.col("fault_values") / F.col("readings"))
+
+
+def weekday_aqi_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cycle: per station and ISO weekday (1 Monday .. 7 Sunday), mean daily US AQI."""
+    mart = inputs.daily_aqi(spark, root)
+    weekday = (F.weekday("observed_at") + 1).cast("int")
+    return mart.groupBy("station_id", weekday.alias("weekday")).agg(
+        F.count("us_aqi").alias("days"), F.avg("us_aqi").alias("mean_us_aqi")
+    )
+
+
+def category_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, how often the health category moved from one value to another overnight.
+
+    Only pairs of mart rows on consecutive calendar days count; the window
+    runs over a station's daily rows, which the calendar bounds.
+    """
+    mart = inputs.daily_aqi(spark, root).select("station_id", "observed_at", "aqi_category")
+    w = Window.partitionBy("station_id").orderBy("observed_at")
+    pairs = mart.select(
+        "station_id",
+        F.col("aqi_category").alias("from_category"),
+        F.lead("aqi_category").over(w).alias("to_category"),
+        (F.datediff(F.lead("observed_at").over(w), F.col("observed_at")) == 1).alias("next_day"),
+    )
+    return (
+        pairs.where(F.col("next_day"))
+        .groupBy("station_id", "from_category", "to_category")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )

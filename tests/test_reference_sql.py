@@ -53,6 +53,9 @@ CASES = {
     "run_quality_report": (checks.run_quality_report, R.RUN_QUALITY_REPORT_SQL),
     "refresh_all": (pipeline.refresh_all, R.RUN_QUALITY_REPORT_SQL),
     "merge_hourly_latest_wins": (merges.merge_hourly_latest_wins, R.MERGE_HOURLY_LATEST_WINS_SQL),
+    "sensor_fault_rates": (reports.sensor_fault_rates, R.SENSOR_FAULT_RATES_SQL),
+    "weekday_aqi_profile": (reports.weekday_aqi_profile, R.WEEKDAY_AQI_PROFILE_SQL),
+    "category_transitions": (reports.category_transitions, R.CATEGORY_TRANSITIONS_SQL),
 }
 
 
