@@ -486,4 +486,54 @@ SELECT station_id, from_category, to_category, count(*) AS transitions
 FROM p WHERE date_diff('day', observed_at, next_day) = 1
 GROUP BY ALL"""
 
+# The templates below take the load time as ``{now}`` (UTC text, "YYYY-MM-DD HH:MM:SS").
+
+_LENIENT_HOUR = (
+    r"CASE WHEN regexp_full_match(trim(observed_at), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?') THEN "
+    r"CAST(hour(coalesce(try_strptime(trim(observed_at), '%Y-%m-%dT%H:%M:%S'), "
+    r"try_strptime(trim(observed_at), '%Y-%m-%dT%H:%M'))) AS INTEGER) END"
+)
+
+HOURLY_BRONZE_TO_SILVER_SQL = (
+    "SELECT station_id, sensor_id, observed_at AS timestamp, " + _POLL + ", "
+    "CAST(us_aqi AS DOUBLE) AS us_aqi, CAST(european_aqi AS DOUBLE) AS european_aqi, "
+    + _LENIENT_DATE.replace("{", "{{").replace("}", "}}") + " AS date, "
+    + _LENIENT_HOUR.replace("{", "{{").replace("}", "}}") + " AS hour, "
+    "TIMESTAMP '{now}' AS ingested_at FROM hourly_readings"
+)
+
+HISTORICAL_CSV_TO_SILVER_SQL = (
+    "WITH " + SILVER_HISTORY_CTE.replace("{", "{{").replace("}", "}}") + "\n"
+    "SELECT station_id, strftime(day, '%Y-%m-%d') AS date, " + ", ".join(MEASURES) + ", "
+    "TIMESTAMP '{now}' AS ingested_at FROM silver_history"
+)
+
+_CUR = ", ".join(f"CAST(json_extract(body, '$.current.{c}') AS DOUBLE) AS {c}" for c in POLLUTANTS + INDICES)
+
+API_RESPONSES_TO_BRONZE_SQL = (
+    "SELECT response_id, station_id, TIMESTAMP '{now}' AS ingested_at, "
+    "json_extract_string(body, '$.current.time') AS observed_at, "
+    "CAST(json_extract(body, '$.latitude') AS DOUBLE) AS latitude, "
+    "CAST(json_extract(body, '$.longitude') AS DOUBLE) AS longitude, "
+    + _CUR.replace("{", "{{").replace("}", "}}") + ", "
+    "strftime(requested_at, '%Y-%m-%d') AS run_date, strftime(requested_at, '%H') AS run_hour "
+    "FROM api_responses WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' "
+    "AND json_type(body, '$.current') = 'OBJECT'"
+)
+
+SOURCE_FRESHNESS_SQL = r"""
+WITH loads AS (
+  SELECT station_id,
+         max(CASE WHEN regexp_full_match(ingested_at, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?(Z|\+00:00)')
+             THEN CAST(regexp_replace(ingested_at, '(Z|\+00:00)$', '') AS TIMESTAMP) END) AS max_loaded_at
+  FROM hourly_readings GROUP BY station_id
+)
+SELECT s.station_id, l.max_loaded_at,
+       (epoch_us(TIMESTAMP '{now}') - epoch_us(l.max_loaded_at)) // 1000000 AS age_s,
+       CASE WHEN l.max_loaded_at IS NULL THEN 'error'
+            WHEN (epoch_us(TIMESTAMP '{now}') - epoch_us(l.max_loaded_at)) // 1000000 > 21600 THEN 'error'
+            WHEN (epoch_us(TIMESTAMP '{now}') - epoch_us(l.max_loaded_at)) // 1000000 > 7200 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM stations s LEFT JOIN loads l USING (station_id)"""
+
 __all__ = [name for name in dir() if name.endswith("_SQL")]
