@@ -31,9 +31,27 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _touched(batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    # One row per partition value the batch writes: bounded by the partition count.
-    return F.broadcast(batch.select(*partition_by).distinct())
+_SEP = "\u0001"
+_NULL = "\u0000"
+
+
+def _partition_key(cols: Sequence[str]):
+    return F.concat_ws(_SEP, *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL)) for c in cols])
+
+
+def partition_filter(batch: DataFrame, partition_by: Sequence[str]):
+    """A predicate on the partition columns selecting exactly the partitions ``batch`` holds.
+
+    The distinct partition values of a batch are few (days or run slots, bounded
+    by the calendar, not by the data volume), so they are brought to the driver
+    and written into the filter as literals. A literal filter on partition
+    columns prunes the scan statically, which a join against the batch does not.
+    Returns None when the batch is empty.
+    """
+    values = [r[0] for r in batch.select(_partition_key(partition_by).alias("k")).distinct().collect()]
+    if not values:
+        return None
+    return _partition_key(partition_by).isin(values)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
@@ -78,9 +96,11 @@ def upsert_latest(
     cols = batch.columns
     current = _read(spark, path, fmt, batch.schema)
     combined = batch
+    touched = partition_filter(batch, partition_by)
+    if touched is None:
+        return current
     if current is not None:
-        old = current.join(_touched(batch, partition_by), list(partition_by), "left_semi")
-        combined = old.select(*cols).unionByName(batch)
+        combined = current.where(touched).select(*cols).unionByName(batch)
     payload = [c for c in cols if c not in keys and c not in accumulate]
     best = F.max(F.struct(*[F.col(c) for c in order_by], *[F.col(c).alias(f"_v_{c}") for c in payload]))
     merged = combined.groupBy(*keys).agg(best.alias("_best"), *[F.sum(c).alias(c) for c in accumulate])
@@ -124,6 +144,10 @@ def refresh_daily_aqi(
     # optimizer and adaptive execution rather than forced to broadcast.
     key_days = touched
     hist = staged_history.join(key_days, [*keys, "observed_at"], "left_semi")
+    if "date" in staged_hourly.columns:
+        # Silver is partitioned by reading day: read only the touched days.
+        days = partition_filter(touched.select(F.col("observed_at").alias("date")), ["date"])
+        staged_hourly = staged_hourly.where(days)
     hourly = staged_hourly.withColumn("_day", F.to_date("observed_at")).join(
         key_days.withColumnRenamed("observed_at", "_day"), [*keys, "_day"], "left_semi"
     ).drop("_day")
@@ -134,9 +158,9 @@ def refresh_daily_aqi(
     current = read_if_exists(spark, mart_path)
     daily = fresh
     if current is not None:
-        hit = F.broadcast(fresh.select("bucket").distinct())
+        hit = partition_filter(touched.withColumn("bucket", station_bucket(buckets)), ["bucket"])
         kept = (
-            current.join(hit, "bucket", "left_semi")
+            current.where(hit)
             .join(fresh.select(*keys, "observed_at"), [*keys, "observed_at"], "left_anti")
             .select(*keys, "observed_at", "us_aqi", "european_aqi", "bucket")
         )

@@ -12,7 +12,7 @@ from airshed.operators import aggregates as agg
 from airshed.operators import cleaning
 from airshed.plans import inputs
 from airshed.plans.checks import quality_report_of
-from airshed.plans.operations import freshness, utc_now
+from airshed.plans.operations import freshness
 from airshed.plans.silver import conform, read_silver_hourly, write_hourly_silver
 from airshed.functions import parse_offset_instant
 from airshed.schemas import BRONZE_HOURLY
@@ -98,4 +98,4 @@ def refresh_all(spark: SparkSession, root: str, now: dt.datetime | None = None,
     )
 
 
-__all__ = ["refresh", "refresh_all", "utc_now"]
+__all__ = ["refresh", "refresh_all"]

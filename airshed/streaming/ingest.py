@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.operators.cleaning import hourly_to_silver
-from airshed.operators.merge import read_if_exists
+from airshed.operators.merge import partition_filter, read_if_exists
 from airshed.schemas import BRONZE_HOURLY, SILVER_HOURLY, SILVER_HOURLY_COLUMNS
 from airshed.sources.sinks import append_partitioned
 from airshed.streaming.runner import run_until_drained
@@ -66,9 +66,12 @@ def ingest_batch(
     batch = first.select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in keep]).select(*SILVER_HOURLY_COLUMNS)
 
     existing = read_if_exists(spark, dest)
+    touched = partition_filter(batch, ["date"])
+    if touched is None:
+        return
     if existing is not None:
-        days = F.broadcast(batch.select("date").distinct())
-        have = existing.join(days, existing["date"].eqNullSafe(days["date"]), "left_semi").select(*KEY)
+        # Only the day partitions this batch writes can hold its readings.
+        have = existing.where(touched).select(*KEY)
         batch = batch.join(have, _null_safe(batch, have, KEY), "left_anti")
     append_partitioned(batch, dest, "date")
 

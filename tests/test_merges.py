@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from airshed.operators import aggregates as agg
 from airshed.operators import cleaning
 from airshed.plans import inputs
 from airshed.plans.merges import HOURLY_COLUMNS, merge_history, merge_hourly, refresh_mart_daily_aqi
