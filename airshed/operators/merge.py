@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators import aggregates as agg
 from airshed.functions import aqi_category
+from airshed.sources.workspace import checkpointed
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -108,7 +109,7 @@ def upsert_latest(
         *keys, *[F.col(f"_best._v_{c}").alias(c) for c in payload], *accumulate
     ).select(*cols)
     # The write replaces partitions this plan reads: materialise it first.
-    overwrite_partitions(out.checkpoint(eager=True), path, partition_by, fmt)
+    overwrite_partitions(checkpointed(out), path, partition_by, fmt)
     return _read(spark, path, fmt, batch.schema)
 
 
@@ -174,5 +175,5 @@ def refresh_daily_aqi(
         aqi_category("us_aqi").alias("aqi_category"),
         "bucket",
     )
-    overwrite_partitions(mart.checkpoint(eager=True), mart_path, ["bucket"])
+    overwrite_partitions(checkpointed(mart), mart_path, ["bucket"])
     return spark.read.parquet(mart_path).drop("bucket")

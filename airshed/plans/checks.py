@@ -9,6 +9,7 @@ from airshed.operators import aggregates as agg
 from airshed.operators import quality as q
 from airshed.plans import inputs
 from airshed.schemas import POLLUTANTS
+from airshed.sources.workspace import checkpointed
 
 MART_KEY = ("station_id", "observed_at")
 
@@ -76,9 +77,9 @@ def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
     the session's shared checkpoint folder) instead of being recomputed.
     """
     stg_hourly = inputs.staged_hourly(spark, root)
-    stg_history = inputs.staged_history(spark, root).checkpoint(eager=True)
-    daily = agg.hourly_daily_means(stg_hourly, inputs.STATION).checkpoint(eager=True)
-    aqi = agg.mart_daily_aqi_from_daily(stg_history, daily, inputs.STATION).checkpoint(eager=True)
+    stg_history = checkpointed(inputs.staged_history(spark, root))
+    daily = checkpointed(agg.hourly_daily_means(stg_hourly, inputs.STATION))
+    aqi = checkpointed(agg.mart_daily_aqi_from_daily(stg_history, daily, inputs.STATION))
     pollutants = agg.mart_pollutants_from_daily(stg_history, daily, inputs.STATION)
     return quality_report_of(stg_hourly, stg_history, aqi, pollutants)
 

@@ -17,7 +17,7 @@ from airshed.plans.silver import conform, read_silver_hourly, write_hourly_silve
 from airshed.functions import parse_offset_instant
 from airshed.schemas import BRONZE_HOURLY
 from airshed.sources import sinks
-from airshed.sources.workspace import run_dir
+from airshed.sources.workspace import checkpointed, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def refresh(
 
     order = ["station_id", "observed_at"]
     # One pass over the hourly silver feeds both marts.
-    daily = agg.hourly_daily_means(stg_hourly, inputs.STATION).checkpoint(eager=True)
+    daily = checkpointed(agg.hourly_daily_means(stg_hourly, inputs.STATION))
     aqi = sinks.publish_table(
         agg.mart_daily_aqi_from_daily(stg_historical, daily, inputs.STATION),
         "mart_daily_aqi",

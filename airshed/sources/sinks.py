@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions import run_slot
+from airshed.sources.workspace import checkpointed
 
 
 def _spread(df: DataFrame, by: str, files_per_partition: int | None) -> DataFrame:
@@ -111,11 +112,7 @@ def compact_partitions(
         sizes[by]
     )
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.col("_files"))
-    staged = (
-        planned.repartition(F.col(by), salt)
-        .drop("_files")
-        .checkpoint(eager=True)
-    )
+    staged = checkpointed(planned.repartition(F.col(by), salt).drop("_files"))
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

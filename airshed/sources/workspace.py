@@ -10,23 +10,35 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, setting a local one only if unset."""
+    """The session's shared checkpoint folder, setting a local one only if unset.
+
+    Also makes sure ``DataFrame.checkpoint`` writes there.
+    """
+    sc = spark.sparkContext
     d = spark.conf.get(_CONF, None)
-    if d:
-        return d.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"{_CONF} must name a shared folder on a cluster")
-    d = tempfile.mkdtemp(prefix="airshed-")
-    spark.conf.set(_CONF, d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    if not d:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{_CONF} must name a shared folder on a cluster")
+        d = tempfile.mkdtemp(prefix="airshed-")
+        spark.conf.set(_CONF, d)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(d)
+    return d.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+
+    Reliable checkpoints survive the loss of the executors that computed them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
