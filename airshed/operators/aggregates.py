@@ -74,16 +74,51 @@ def union_sources(historical: DataFrame, hourly_daily: DataFrame) -> DataFrame:
 
 
 def merge_daily(combined: DataFrame, keys: Keys = (), digits: int = 1) -> DataFrame:
-    """Collapse unioned sources to one row per day: unweighted mean, rounded.
+    """Collapse unioned daily parts to one row per day: unweighted mean, rounded.
 
-    One history line weighs as much as a whole day of hourly readings.
+    Each part carries, per index, an exact decimal sum (``__sum``), a count of
+    values (``__n``) and a plain double sum (``__dsum``, which turns NaN or
+    infinite when a value is). One history line weighs as much as a whole day
+    of hourly readings.
     """
-    aggs = [
-        finish_mean(F.avg(c), F.avg(c + _X), digits).alias(c) for c in INDICES
-    ]
+    aggs = []
+    for c in INDICES:
+        n = F.sum(c + "__n")
+        plain = F.sum(c + "__dsum") / n
+        exact = F.sum(c + "__sum") / n
+        aggs.append(finish_mean(plain, exact, digits).alias(c))
     return combined.groupBy(*[F.col(k) for k in keys], "observed_at").agg(*aggs)
 
 
+def _parts(c: str, exact: Column, count: Column, plain: Column) -> list[Column]:
+    return [exact.cast(EXACT).alias(c + "__sum"), count.alias(c + "__n"), plain.alias(c + "__dsum")]
+
+
+def history_index_parts(historical_staged: DataFrame, keys: Keys = ()) -> DataFrame:
+    """History lines with a US AQI (NaN kept), pre-summed per series and day.
+
+    Summing before the shuffle keeps many copies of one station-day from
+    reaching a single task.
+    """
+    aggs = []
+    for c in INDICES:
+        aggs += _parts(c, F.sum(F.col(c).try_cast(EXACT)), F.count(c), F.sum(c))
+    return (
+        historical_staged.where(F.col("us_aqi").isNotNull())
+        .groupBy(*[F.col(k) for k in keys], "observed_at")
+        .agg(*aggs)
+    )
+
+
+def hourly_index_parts(hourly_daily: DataFrame, keys: Keys = ()) -> DataFrame:
+    """The hourly daily means as one part each: the day's mean counts as one value."""
+    cols = [F.col(k) for k in keys] + [F.col("observed_at")]
+    for c in INDICES:
+        present = F.col(c).isNotNull().cast("long")
+        cols += _parts(c, F.col(c + _X), present, F.col(c))
+    return hourly_daily.select(*cols)
+
+
 def _rolling_window(keys: Keys, frame: str, n: int):
     w = Window.partitionBy(*keys) if keys else Window
     if frame == "rows":
@@ -125,14 +160,6 @@ def with_rolling_mean(
     return framed.withColumn(out, value).drop("_s", "_c", "_p")
 
 
-def history_index_rows(historical_staged: DataFrame, keys: Keys = ()) -> DataFrame:
-    """History lines with a US AQI (NaN kept), both indices and their exact twins."""
-    cols = [F.col(k) for k in keys] + [F.col("observed_at")]
-    for c in INDICES:
-        cols += [F.col(c), F.col(c).try_cast(EXACT).alias(c + _X)]
-    return historical_staged.where(F.col("us_aqi").isNotNull()).select(*cols)
-
-
 def mart_daily_aqi(
     historical_staged: DataFrame,
     hourly_staged: DataFrame,
@@ -160,9 +187,11 @@ def mart_daily_aqi_from_daily(
     and both the merge and the window reuse that partitioning; a series holds
     at most one row per calendar day, so no partition grows with the data.
     """
-    index_cols = [*keys, "observed_at"] + [x for c in INDICES for x in (c, c + _X)]
-    combined = union_sources(history_index_rows(historical_staged, keys), hourly_daily.select(*index_cols))
+    combined = union_sources(
+        history_index_parts(historical_staged, keys), hourly_index_parts(hourly_daily, keys)
+    )
     if keys:
+        # At most two rows per series and day: safe to cluster by series alone.
         combined = combined.repartition(*keys)
     daily = merge_daily(combined, keys)
     rolled = with_rolling_mean(daily, "us_aqi", n, keys, frame)

@@ -56,9 +56,13 @@ def partition_filter(batch: DataFrame, partition_by: Sequence[str]):
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Replace exactly the partitions present in ``df``."""
+    """Replace exactly the partitions present in ``df``.
+
+    Rows are rebalanced on the partition columns, so adaptive execution splits
+    a partition that holds a large share of the rows over several writers.
+    """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -153,7 +157,11 @@ def refresh_daily_aqi(
         key_days.withColumnRenamed("observed_at", "_day"), [*keys, "_day"], "left_semi"
     ).drop("_day")
     fresh = agg.merge_daily(
-        agg.union_sources(agg.history_index_rows(hist, keys), agg.daily_aqi_mean(hourly, keys)), keys
+        agg.union_sources(
+            agg.history_index_parts(hist, keys),
+            agg.hourly_index_parts(agg.hourly_daily_means(hourly, keys), keys),
+        ),
+        keys,
     )
     fresh = fresh.withColumn("bucket", station_bucket(buckets))
     current = read_if_exists(spark, mart_path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.cleaning import GateError
@@ -36,12 +36,18 @@ def require_any_value(df: DataFrame, col: str = "us_aqi") -> int:
 def split_by_group_gate(df: DataFrame, by: Sequence[str], col: str = "us_aqi") -> tuple[DataFrame, DataFrame]:
     """Grouped gate: (passing rows, rejected rows), rejecting groups where ``col`` is all NULL.
 
-    The window only carries a count, and Spark evaluates it group by group in
-    sorted order, so a very large group streams through its task instead of
-    being collected.
+    Group verdicts come from a partial aggregation and are joined back
+    null-safely (a NULL key is a group of its own), so a group holding a large
+    share of the rows is split by adaptive skew handling rather than sorted
+    into one task.
     """
-    present = F.count(col).over(Window.partitionBy(*by))
-    flagged = df.withColumn("_present", present)
+    verdicts = df.groupBy(*by).agg(F.count(col).alias("_present"))
+    renamed = verdicts.select(*[F.col(k).alias(f"_g_{k}") for k in by], "_present")
+    cond = None
+    for k in by:
+        e = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
+        cond = e if cond is None else cond & e
+    flagged = df.join(renamed, cond).drop(*[f"_g_{k}" for k in by])
     ok = flagged.where(F.col("_present") > 0).drop("_present")
     rejected = flagged.where(F.col("_present") == 0).drop("_present")
     return ok, rejected

@@ -191,14 +191,9 @@ def unhealthy_streaks(spark: SparkSession, root: str, above: float = 100.0) -> D
 
 def history_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per station, every run of days missing from the history between its first and last day."""
-    # History lines per station are bounded by the calendar: one shuffle by
-    # station serves both the de-duplication of days and the window.
-    days = (
-        inputs.staged_history(spark, root)
-        .select("station_id", "observed_at")
-        .repartition("station_id")
-        .distinct()
-    )
+    # De-duplicate first: copies of one station-day collapse map-side, so the
+    # window then sees one row per station and day.
+    days = inputs.staged_history(spark, root).select("station_id", "observed_at").distinct()
     w = Window.partitionBy("station_id").orderBy("observed_at")
     nxt = days.withColumn("next_day", F.lead("observed_at").over(w))
     gaps = nxt.where(F.datediff("next_day", "observed_at") > 1)

@@ -83,7 +83,7 @@ def land_bronze(df: DataFrame, path: str, run_col: str = "run_ts") -> None:
         day, hour = run_slot(run_col)
         df = df.withColumn("run_date", day).withColumn("run_hour", hour)
     (
-        df.repartition("run_date", "run_hour")
+        df.hint("rebalance", "run_date", "run_hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", "run_hour")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.cleaning import hourly_to_silver
@@ -46,17 +46,26 @@ def ingest_batch(
     tagged = bronze.withColumnRenamed("run_ts", "_run_ts")
     silver = hourly_to_silver(tagged, now, keys=("station_id", "sensor_id", "_file", "_run_ts"))
     if gate == "file":
-        # A file's rows are bounded by the file size, so this window group is too.
-        present = F.count("us_aqi").over(Window.partitionBy("_file"))
+        # One verdict per file, partially aggregated; a micro-batch holds at most
+        # max_files_per_trigger files, so the verdicts are safe to broadcast.
+        verdicts = silver.groupBy("_file").agg(F.count("us_aqi").alias("_present"))
+        flagged = silver.join(F.broadcast(verdicts), "_file")
     elif gate == "record":
-        present = F.col("us_aqi").isNotNull().cast("long")
+        flagged = silver.withColumn("_present", F.col("us_aqi").isNotNull().cast("long"))
     else:
         raise ValueError("gate must be 'file' or 'record'")
-    flagged = silver.withColumn("_present", present)
+    # The micro-batch is read by three actions below; keep it for their length
+    # (a lost block is recomputed from the batch's files).
+    flagged = flagged.persist()
+    try:
+        _write_batch(spark, flagged, dest, rejects, batch_id)
+    finally:
+        flagged.unpersist()
+
+
+def _write_batch(spark: SparkSession, flagged: DataFrame, dest: str, rejects: str, batch_id: int) -> None:
     rejected = flagged.where(F.col("_present") == 0)
-    rejected.drop("_present").write.mode("overwrite").parquet(
-        f"{rejects}/batch_id={batch_id}"
-    )
+    rejected.drop("_present").write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
 
     accepted = flagged.where(F.col("_present") > 0)
     keep = [c for c in SILVER_HOURLY_COLUMNS if c not in KEY]
@@ -84,7 +93,7 @@ def ingest_hourly_incremental(
     rejects: str,
     multiline: bool = False,
     gate: str = "file",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 10_000,
     now: dt.datetime | None = None,
 ) -> DataFrame:
     """Load bronze JSON files not yet seen into day-partitioned silver; returns silver.
