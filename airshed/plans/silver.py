@@ -123,24 +123,17 @@ def gate_station_days_without_aqi(
 ) -> DataFrame:
     """Grouped gate: reject station-days of silver with no US AQI at all, keep the rest.
 
-    Group counts come from a partial aggregation and are joined back null-safely
-    (a NULL day is its own group); passing rows are appended to silver and
-    rejected rows set aside. Returns the rejected groups.
+    A NULL day is its own group. Passing rows are appended to silver and
+    rejected rows set aside; the rejected groups are returned with their sizes.
     """
     dest = dest or run_dir(spark, "gate_station_days")
     silver = inputs.silver_hourly(spark, root, _load_time(now))
     groups = ["station_id", "date"]
-    counts = (
-        silver.groupBy(*groups)
-        .agg(F.count("us_aqi").alias("present"))
-        .select(F.col("station_id").alias("g_station"), F.col("date").alias("g_date"), "present")
-    )
-    cond = (F.col("station_id") == F.col("g_station")) & F.col("date").eqNullSafe(F.col("g_date"))
-    flagged = silver.join(counts, cond).drop("g_station", "g_date")
-    sinks.append_partitioned(flagged.where(F.col("present") > 0).drop("present"), f"{dest}/silver")
-    flagged.where(F.col("present") == 0).drop("present").write.mode("overwrite").parquet(f"{dest}/rejected")
-    rejected = q.rejected_groups(spark.read.parquet(f"{dest}/rejected"), groups)
-    return rejected.select("station_id", "date", "rows")
+    ok, rejected = q.split_by_group_gate(silver, groups)
+    sinks.append_partitioned(ok, f"{dest}/silver")
+    rejected.write.mode("overwrite").parquet(f"{dest}/rejected")
+    set_aside = spark.read.parquet(f"{dest}/rejected")
+    return set_aside.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def quarantine_reason(observed_at: str = "observed_at"):
