@@ -17,6 +17,7 @@ from airshed.plans.silver import conform, read_silver_hourly, write_hourly_silve
 from airshed.functions import parse_offset_instant
 from airshed.schemas import BRONZE_HOURLY
 from airshed.sources import sinks
+from airshed.sources.readers import history_as_text, read_historical_csv, read_hourly_json
 from airshed.sources.workspace import checkpointed, run_dir
 
 log = logging.getLogger(__name__)
@@ -98,4 +99,23 @@ def refresh_all(spark: SparkSession, root: str, now: dt.datetime | None = None,
     )
 
 
-__all__ = ["refresh", "refresh_all"]
+def run_pipeline(
+    spark: SparkSession,
+    bronze_path: str | list[str],
+    history_csv: str | list[str],
+    stations: DataFrame,
+    out: str,
+    now: dt.datetime | None = None,
+    multiline: bool = True,
+) -> DataFrame:
+    """The whole refresh from raw files: bronze JSON records and the history CSV export.
+
+    ``multiline=True`` reads indented one-object files, ``False`` JSON Lines.
+    Returns the quality report.
+    """
+    bronze = read_hourly_json(spark, bronze_path, multiline)
+    history = history_as_text(read_historical_csv(spark, history_csv))
+    return refresh(spark, bronze, history, stations, out, now)
+
+
+__all__ = ["refresh", "refresh_all", "run_pipeline"]
