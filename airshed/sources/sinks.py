@@ -92,10 +92,19 @@ def land_bronze(df: DataFrame, path: str, run_col: str = "run_ts") -> None:
 
 
 def compact_partitions(
-    spark: SparkSession, path: str, by: str = "date", rows_per_file: int = 5_000_000
+    spark: SparkSession,
+    path: str,
+    by: str = "date",
+    rows_per_file: int = 5_000_000,
+    start=None,
+    end=None,
 ) -> DataFrame:
     """Rewrite each partition's small files into few large ones, rows unchanged.
 
+    ``start``/``end`` (inclusive, either open) limit the rewrite to a range of
+    partition values, such as the last few days; other partitions are neither
+    read nor touched. With no range every partition is compacted.
+
     The folder is read once and checkpointed (cutting the read from the write),
     each partition is spread over ``ceil(rows / rows_per_file)`` tasks so a huge
     day does not land on one task, and the result replaces partitions through a
@@ -103,6 +112,10 @@ def compact_partitions(
     at commit, so a stop before commit leaves the old files intact.
     """
     current = spark.read.parquet(path)
+    if start is not None:
+        current = current.where(F.col(by) >= F.lit(start).cast(current.schema[by].dataType))
+    if end is not None:
+        current = current.where(F.col(by) <= F.lit(end).cast(current.schema[by].dataType))
     data_cols = [c for c in current.columns if c != by]
     sizes = current.groupBy(by).agg(
         F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(rows_per_file))).cast("int").alias("_files")

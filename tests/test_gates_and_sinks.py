@@ -113,3 +113,20 @@ def test_register_external_recovers_partitions(spark, scratch):
     assert table.where(F.col("date").isNull()).count() == 1
     sinks.append_partitioned(silver, f"{scratch}/silver")
     assert sinks.refresh_external(spark, "golden_silver").count() == 12
+
+
+def test_compaction_of_a_day_range_leaves_other_days(spark, scratch):
+    silver = cleaning.hourly_to_silver(golden.bronze_hourly(spark))
+    path = f"{scratch}/silver"
+    for _ in range(3):
+        sinks.append_partitioned(silver, path, files_per_partition=2)
+
+    def files(day):
+        folder = f"{path}/date={day}"
+        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    untouched = files("2026-04-10")
+    sinks.compact_partitions(spark, path, start="2026-04-08", end="2026-04-09")
+    assert files("2026-04-10") == untouched
+    assert len(files("2026-04-08")) == 1
+    assert spark.read.parquet(path).count() == 18
