@@ -11,10 +11,11 @@ partition and untouched partitions are never rewritten.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.operators import aggregates as agg
@@ -117,44 +118,36 @@ def upsert_latest(
     return _read(spark, path, fmt, batch.schema)
 
 
-def station_bucket(buckets: int, col: str = "station_id"):
-    """Stable hash bucket of a station: the partition grain of refreshed marts."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def refresh_daily_aqi(
     spark: SparkSession,
     mart_path: str,
     staged_history: DataFrame,
     staged_hourly: DataFrame,
     touched: DataFrame,
-    buckets: int = 64,
     keys: Sequence[str] = ("station_id",),
+    n: int = 7,
 ) -> DataFrame:
-    """Refresh a stored per-station daily AQI mart after a load.
-
-    ``touched`` holds (station_id, observed_at) days that the load added to.
-    Only those station-days are recomputed from staging (a semi-join, which
-    prunes silver's day partitions); the stored rows of the stations in the
-    same hash buckets are kept as they are. The trailing mean and category are
-    then recomputed over those stations' series, so the six rows after a
-    touched day follow, and the affected bucket partitions are swapped in.
-    An empty ``touched`` changes nothing.
+    """Refresh a stored per-station daily AQI mart, partitioned by month, after a load.
+
+    ``touched`` holds the (station_id, observed_at) days a load added to. Only
+    those station-days are recomputed from staging (silver is read only for the
+    touched days). A trailing mean changes on a touched day and on later rows,
+    so the month partitions from the earliest touched month on are rewritten,
+    for all stations; the n-1 rows before that month are read (not rewritten)
+    as window context. An hourly load therefore rewrites about one month of
+    the mart, not its whole history. An empty ``touched`` changes nothing.
     """
     touched = touched.select(*keys, "observed_at").distinct()
+    current = read_if_exists(spark, mart_path)
     if touched.isEmpty():
-        existing = read_if_exists(spark, mart_path)
-        return existing.drop("bucket") if existing is not None else None
-    # Touched days can be many (a bulk load); the join strategy is left to the
-    # optimizer and adaptive execution rather than forced to broadcast.
-    key_days = touched
-    hist = staged_history.join(key_days, [*keys, "observed_at"], "left_semi")
+        return current.drop("month") if current is not None else None
     if "date" in staged_hourly.columns:
         # Silver is partitioned by reading day: read only the touched days.
         days = partition_filter(touched.select(F.col("observed_at").alias("date")), ["date"])
         staged_hourly = staged_hourly.where(days)
+    hist = staged_history.join(touched, [*keys, "observed_at"], "left_semi")
     hourly = staged_hourly.withColumn("_day", F.to_date("observed_at")).join(
-        key_days.withColumnRenamed("observed_at", "_day"), [*keys, "_day"], "left_semi"
+        touched.withColumnRenamed("observed_at", "_day"), [*keys, "_day"], "left_semi"
     ).drop("_day")
     fresh = agg.merge_daily(
         agg.union_sources(
@@ -162,26 +155,40 @@ def refresh_daily_aqi(
             agg.hourly_index_parts(agg.hourly_daily_means(hourly, keys), keys),
         ),
         keys,
-    )
-    fresh = fresh.withColumn("bucket", station_bucket(buckets))
-    current = read_if_exists(spark, mart_path)
-    daily = fresh
+    ).withColumn("_context", F.lit(False))
+    cols = [*keys, "observed_at", "us_aqi", "european_aqi"]
+    series = fresh
     if current is not None:
-        hit = partition_filter(touched.withColumn("bucket", station_bucket(buckets)), ["bucket"])
+        first = touched.agg(F.min("observed_at")).first()[0]
+        start = dt.date(first.year, first.month, 1)
+        since = F.col("month") >= F.lit(start)
         kept = (
-            current.where(hit)
+            current.where(since)
+            .select(*cols)
             .join(fresh.select(*keys, "observed_at"), [*keys, "observed_at"], "left_anti")
-            .select(*keys, "observed_at", "us_aqi", "european_aqi", "bucket")
+            .withColumn("_context", F.lit(False))
+        )
+        w = Window.partitionBy(*keys).orderBy(F.col("observed_at").desc())
+        context = (
+            current.where(~since)
+            .select(*cols)
+            .withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") < n)
+            .drop("_rank")
+            .withColumn("_context", F.lit(True))
+        )
+        series = fresh.unionByName(kept).unionByName(context)
+    if keys:
+        series = series.repartition(*keys)
+    mart = (
+        agg.with_rolling_mean(series, "us_aqi", n, keys, "rows")
+        .where(~F.col("_context"))
+        .select(
+            *cols,
+            "us_aqi_7d_avg",
+            aqi_category("us_aqi").alias("aqi_category"),
+            F.trunc("observed_at", "month").alias("month"),
         )
-        daily = kept.unionByName(fresh)
-    mart = agg.with_rolling_mean(daily, "us_aqi", 7, keys, "rows").select(
-        *keys,
-        "observed_at",
-        "us_aqi",
-        "european_aqi",
-        "us_aqi_7d_avg",
-        aqi_category("us_aqi").alias("aqi_category"),
-        "bucket",
     )
-    overwrite_partitions(checkpointed(mart), mart_path, ["bucket"])
-    return spark.read.parquet(mart_path).drop("bucket")
+    overwrite_partitions(checkpointed(mart), mart_path, ["month"])
+    return spark.read.parquet(mart_path).drop("month")

@@ -104,7 +104,6 @@ def refresh_mart_daily_aqi(
     silver_history_path: str,
     new_hourly: DataFrame | None = None,
     new_history: DataFrame | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Refresh the stored daily AQI mart after new silver readings or history arrived.
 
@@ -122,8 +121,8 @@ def refresh_mart_daily_aqi(
     if new_history is not None:
         parts.append(touched_days(cleaning.stage_historical(new_history)))
     if not parts:
-        return spark.read.parquet(mart_path).drop("bucket")
+        return spark.read.parquet(mart_path).drop("month")
     touched = parts[0]
     for p in parts[1:]:
         touched = touched.unionByName(p)
-    return refresh_daily_aqi(spark, mart_path, staged_history, staged_hourly, touched, buckets)
+    return refresh_daily_aqi(spark, mart_path, staged_history, staged_hourly, touched)
