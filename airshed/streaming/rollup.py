@@ -2,11 +2,12 @@
 
 The running aggregate lives in the query's state store (checkpointed), and
 each micro-batch emits only the station-days it changed (update mode). Those
-rows are written to a changelog folder under their batch id, overwriting
-that batch's folder, so a replayed batch rewrites the same rows. Readers take
-the newest version of each station-day. There is no watermark because a
-reading is accepted however late it arrives; the state therefore holds one
-small row per station-day ever seen.
+rows are upserted into a table partitioned by day: only the days a batch
+touched are rewritten, and a station-day's newer version replaces the older
+one, so the table always holds one current row per station-day and a replayed
+batch writes the same values again. There is no watermark because a reading
+is accepted however late it arrives; the state therefore holds one small row
+per station-day ever seen.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions import strict_minute
+from airshed.operators.merge import upsert_latest
 from airshed.schemas import BRONZE_HOURLY
 from airshed.streaming.runner import run_until_drained
 
@@ -39,12 +41,8 @@ def daily_rollup(readings: DataFrame) -> DataFrame:
 
 
 def read_rollup(spark: SparkSession, table: str) -> DataFrame:
-    """The rollup table: the newest version of every station-day."""
-    log = spark.read.parquet(table)
-    newest = log.groupBy(*ROLLUP_KEY).agg(
-        F.max(F.struct("batch_id", *[F.col(c) for c in ROLLUP_VALUES])).alias("_v")
-    )
-    return newest.select(*ROLLUP_KEY, *[F.col(f"_v.{c}").alias(c) for c in ROLLUP_VALUES])
+    """The rollup table: one current row per station-day."""
+    return spark.read.parquet(table).select(*ROLLUP_KEY, *ROLLUP_VALUES)
 
 
 def daily_station_rollup(
@@ -62,9 +60,8 @@ def daily_station_rollup(
     rollup = daily_rollup(reader.json(src))
 
     def each(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{table}/batch={batch_id}"
-        )
+        updates = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        upsert_latest(df.sparkSession, table, updates, ROLLUP_KEY, ("batch_id",), ("observed_at",))
 
     run_until_drained(rollup.writeStream.outputMode("update").foreachBatch(each), checkpoint)
     return read_rollup(spark, table)
