@@ -1,10 +1,12 @@
-"""Means rounded on their exact decimal value.
+"""Means rounded on their exact value.
 
 A double ``avg`` can land a hair below a true half (225.25 -> 225.2499...), and
-rounding then goes the wrong way. These aggregates sum in decimal, which is
-exact, and round half away from zero on the exact mean. NaN and infinities
-cannot be decimals; when one is present the double mean (NaN or +-inf) wins,
-so NaN still propagates.
+rounding then goes the wrong way. These aggregates sum each value as a whole
+number of millionths (a ``long``, exact for measures given to at most six
+decimals), so the per-reading work stays in fast integer arithmetic. Only the
+finishing step - one row per group - divides in decimal and rounds half away
+from zero on the exact mean. NaN and infinities have no exact form; when one
+is present the double mean (NaN or +-inf) wins, so NaN still propagates.
 """
 
 from __future__ import annotations
@@ -13,33 +15,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# 20 integer digits and 18 fractional digits: exact for any measure we see.
-EXACT = DecimalType(38, 18)
+SCALE_DIGITS = 6
+SCALE = 10**SCALE_DIGITS
+# A mean in millionths with ten more decimals: exact enough to decide any tie.
+SCALED = DecimalType(38, 10)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _non_finite(d: Column) -> Column:
+def non_finite(d: Column) -> Column:
     return F.isnan(d) | (F.abs(d) == F.lit(float("inf")))
 
 
+def scaled(c: Column | str) -> Column:
+    """A value as a whole number of millionths; NULL for NULL, NaN and infinities."""
+    c = _col(c)
+    return F.when(~non_finite(c), F.round(c * F.lit(float(SCALE))).cast("long"))
+
+
 def exact_mean(c: Column | str) -> Column:
-    """Aggregate: mean of a double column as an exact decimal (NULL for non-finite).
+    """Aggregate: the mean of ``c`` in millionths, as a decimal (NULL when no finite value).
 
     Pair it with ``F.avg`` of the same column to keep NaN; see :func:`finish_mean`.
     """
-    return F.avg(_col(c).try_cast(EXACT))
+    s = scaled(c)
+    return (F.sum(s).cast("decimal(28,0)") / F.count(s)).cast(SCALED)
 
 
-def finish_mean(double_mean: Column, decimal_mean: Column, digits: int | None) -> Column:
-    """Combine a double mean and its exact decimal twin into one double."""
-    exact = decimal_mean if digits is None else F.round(decimal_mean, digits)
-    return F.when(_non_finite(double_mean), double_mean).otherwise(exact.cast("double"))
+def finish_mean(double_mean: Column, scaled_mean: Column, digits: int) -> Column:
+    """One double from a double mean and its exact twin in millionths, rounded to ``digits``."""
+    exact = F.round(scaled_mean, digits - SCALE_DIGITS).cast("double") / F.lit(float(SCALE))
+    return F.when(non_finite(double_mean), double_mean).otherwise(exact)
 
 
-def rounded_mean(c: Column | str, digits: int | None) -> Column:
+def rounded_mean(c: Column | str, digits: int) -> Column:
     """Aggregate: mean of ``c`` rounded half away from zero on the exact mean."""
     c = _col(c)
     return finish_mean(F.avg(c), exact_mean(c), digits)

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import aqi_category, first_present
-from airshed.functions.exact import EXACT, finish_mean, rounded_mean
+from airshed.functions.exact import SCALED, exact_mean, finish_mean, rounded_mean, scaled
 from airshed.schemas import INDICES, MEASURES, POLLUTANTS
 
 Keys = Sequence[str]
 
-_X = "__exact"  # suffix of a measure's exact decimal twin
+_X = "__exact"  # suffix of a measure's exact mean in millionths
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def hourly_daily_means(hourly_staged: DataFrame, keys: Keys = (), pollutant_digi
     """
     aggs = []
     for c in INDICES:
-        aggs += [F.avg(c).alias(c), F.avg(F.col(c).try_cast(EXACT)).cast(EXACT).alias(c + _X)]
+        aggs += [F.avg(c).alias(c), exact_mean(c).alias(c + _X)]
     aggs += [rounded_mean(c, pollutant_digits).alias(c) for c in POLLUTANTS]
     return hourly_staged.groupBy(*_day_groups(hourly_staged, keys)).agg(*aggs)
 
@@ -76,10 +76,10 @@ def union_sources(historical: DataFrame, hourly_daily: DataFrame) -> DataFrame:
 def merge_daily(combined: DataFrame, keys: Keys = (), digits: int = 1) -> DataFrame:
     """Collapse unioned daily parts to one row per day: unweighted mean, rounded.
 
-    Each part carries, per index, an exact decimal sum (``__sum``), a count of
-    values (``__n``) and a plain double sum (``__dsum``, which turns NaN or
-    infinite when a value is). One history line weighs as much as a whole day
-    of hourly readings.
+    Each part carries, per index, an exact sum in millionths (``__sum``), a
+    count of values (``__n``) and a plain double sum (``__dsum``, which turns
+    NaN or infinite when a value is). One history line weighs as much as a
+    whole day of hourly readings.
     """
     aggs = []
     for c in INDICES:
@@ -91,7 +91,7 @@ def merge_daily(combined: DataFrame, keys: Keys = (), digits: int = 1) -> DataFr
 
 
 def _parts(c: str, exact: Column, count: Column, plain: Column) -> list[Column]:
-    return [exact.cast(EXACT).alias(c + "__sum"), count.alias(c + "__n"), plain.alias(c + "__dsum")]
+    return [exact.cast(SCALED).alias(c + "__sum"), count.alias(c + "__n"), plain.alias(c + "__dsum")]
 
 
 def history_index_parts(historical_staged: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -102,7 +102,7 @@ def history_index_parts(historical_staged: DataFrame, keys: Keys = ()) -> DataFr
     """
     aggs = []
     for c in INDICES:
-        aggs += _parts(c, F.sum(F.col(c).try_cast(EXACT)), F.count(c), F.sum(c))
+        aggs += _parts(c, F.sum(scaled(c)), F.count(c), F.sum(c))
     return (
         historical_staged.where(F.col("us_aqi").isNotNull())
         .groupBy(*[F.col(k) for k in keys], "observed_at")
