@@ -7,12 +7,14 @@ checks into one table of failure counts, one aggregate pass per table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions import parse_offset_instant
 from airshed.operators.cleaning import GateError
 from airshed.schemas import ACCEPTED_CATEGORIES, POLLUTANTS
 
@@ -102,6 +104,59 @@ def check_non_negative(df: DataFrame, cols: Sequence[str] = POLLUTANTS) -> DataF
     return df.where(any_negative(cols))
 
 
+TWO_HOURS = dt.timedelta(hours=2)
+SIX_HOURS = dt.timedelta(hours=6)
+
+
+def ntz(value: dt.datetime | str) -> Column:
+    """A zoneless timestamp literal, independent of the session time zone."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def grade_freshness(
+    loads: DataFrame,
+    now: dt.datetime,
+    warn_after: dt.timedelta = TWO_HOURS,
+    error_after: dt.timedelta = SIX_HOURS,
+    col: str = "max_loaded_at",
+) -> DataFrame:
+    """Add ``age_s`` (whole seconds, truncated) and ``status`` to newest-load times.
+
+    error when there is no load or it is older than ``error_after``; warn when
+    older than ``warn_after``; else pass. A load after ``now`` has a negative
+    age and passes.
+    """
+    age = F.timestamp_diff("SECOND", F.col(col), ntz(now))
+    graded = loads.withColumn("age_s", age)
+    status = (
+        F.when(F.col(col).isNull(), F.lit("error"))
+        .when(F.col("age_s") > int(error_after.total_seconds()), F.lit("error"))
+        .when(F.col("age_s") > int(warn_after.total_seconds()), F.lit("warn"))
+        .otherwise(F.lit("pass"))
+    )
+    return graded.withColumn("status", status)
+
+
+def check_freshness(
+    df: DataFrame,
+    now: dt.datetime,
+    col: str = "ingested_at",
+    keys: Sequence[str] = (),
+    warn_after: dt.timedelta = TWO_HOURS,
+    error_after: dt.timedelta = SIX_HOURS,
+) -> DataFrame:
+    """Age of the newest load (per series with ``keys``) graded pass, warn or error.
+
+    ``col`` holds ISO instants with a UTC offset as text, or timestamps;
+    unparseable values are ignored. ``now`` is a zoneless UTC time.
+    """
+    t = F.col(col)
+    loaded = parse_offset_instant(t) if dict(df.dtypes)[col] == "string" else t.cast("timestamp_ntz")
+    newest = df.groupBy(*keys).agg(F.max(loaded).alias("max_loaded_at"))
+    return grade_freshness(newest, now, warn_after, error_after)
+
+
 @dataclass(frozen=True)
 class Check:
     """One row of the quality report."""

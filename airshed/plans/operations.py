@@ -4,52 +4,29 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions import parse_offset_instant, run_slot, strict_minute
 from airshed.operators.joins import attach
+from airshed.operators.quality import grade_freshness
 from airshed.plans import inputs
 from airshed.sources.payload import classify_responses
 
-TWO_HOURS = dt.timedelta(hours=2)
-SIX_HOURS = dt.timedelta(hours=6)
-
-
 def utc_now() -> dt.datetime:
     """The current UTC time without zone (the convention of every stored time)."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def ntz(value: dt.datetime | str) -> Column:
-    """A zoneless timestamp literal, independent of the session time zone."""
-    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
-    return F.lit(text).cast("timestamp_ntz")
-
-
 def _readings(spark: SparkSession, root: str) -> DataFrame:
     """Bronze readings whose reading time is a strict minute, parsed as ``obs``."""
     bronze = inputs.bronze_hourly(spark, root)
     return bronze.withColumn("obs", strict_minute("observed_at")).where(F.col("obs").isNotNull())
 
 
-def freshness(
-    loads: DataFrame,
-    now: dt.datetime,
-    warn_after: dt.timedelta = TWO_HOURS,
-    error_after: dt.timedelta = SIX_HOURS,
-    col: str = "max_loaded_at",
-) -> DataFrame:
-    """Grade the age of the newest load: error over 6 h or none, warn over 2 h, else pass."""
-    age = F.timestamp_diff("SECOND", F.col(col), ntz(now))
-    graded = loads.withColumn("age_s", age)
-    status = (
-        F.when(F.col(col).isNull(), F.lit("error"))
-        .when(F.col("age_s") > int(error_after.total_seconds()), F.lit("error"))
-        .when(F.col("age_s") > int(warn_after.total_seconds()), F.lit("warn"))
-        .otherwise(F.lit("pass"))
-    )
-    return graded.withColumn("status", status)
+def freshness(loads: DataFrame, now: dt.datetime, col: str = "max_loaded_at") -> DataFrame:
+    """Grade newest-load times: error over six hours or none, warn over two, else pass."""
+    return grade_freshness(loads, now, col=col)
 
 
 def source_freshness(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:

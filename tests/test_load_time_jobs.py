@@ -60,3 +60,16 @@ def test_freshness_grades_at_the_edges(spark):
         0: (0, "pass"), 1: (7200, "pass"), 2: (7201, "warn"), 3: (21600, "warn"),
         4: (21601, "error"), 5: (-30, "pass"), 99: (None, "error"),
     }
+
+
+def test_check_freshness_on_raw_loads(spark):
+    from airshed.operators.quality import check_freshness
+    from airshed.plans import inputs
+
+    root = data_dir("sf0.001")
+    graded = check_freshness(inputs.bronze_hourly(spark, root), NOW, keys=["station_id"])
+    per_station = {r.station_id: (r.age_s, r.status) for r in graded.collect()}
+    report = {r.station_id: (r.age_s, r.status) for r in operations.source_freshness(spark, root, now=NOW).collect()}
+    assert per_station == {k: v for k, v in report.items() if k in per_station}
+    overall = check_freshness(inputs.bronze_hourly(spark, root), NOW).collect()
+    assert len(overall) == 1 and overall[0].age_s == min(a for a, _ in per_station.values() if a is not None)

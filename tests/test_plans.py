@@ -37,3 +37,17 @@ def test_mart_reads_only_needed_hourly_columns(spark):
 def test_null_filter_reaches_the_scan(spark):
     plan = _plan(silver.duplicate_readings_report(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(observed_at)]" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [operations.latest_reading_per_station, operations.hourly_completeness, silver.duplicate_readings_report,
+     reports.sensor_agreement, reports.hour_of_day_profile, marts.mart_daily_aqi_all_stations],
+    ids=lambda j: j.__name__,
+)
+def test_reading_aggregates_are_partial_before_the_shuffle(spark, job):
+    # A station holding most readings must reach the shuffle as one partial row per task.
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    assert "partial_" in plan
+    scan_side = plan[plan.rindex("Exchange"):]
+    assert "HashAggregate" in scan_side or "ObjectHashAggregate" in scan_side or "SortAggregate" in scan_side
