@@ -5,8 +5,10 @@ a batch touches (copy-on-write at partition grain): the old rows of those
 partitions are read, combined with the batch, reduced to one row per key,
 checkpointed (the job overwrites what it read) and written back through a
 dynamic partition overwrite. New files are staged first and each touched
-partition is swapped at commit, so readers see either the old or the new
-partition and untouched partitions are never rewritten.
+partition is swapped at commit: a job that stops before its commit leaves
+the table as it was, readers see a partition's old or new files (during the
+swap itself a partition can be absent for a moment), and untouched
+partitions are never rewritten.
 """
 
 from __future__ import annotations
