@@ -51,3 +51,40 @@ def test_reading_aggregates_are_partial_before_the_shuffle(spark, job):
     assert "partial_" in plan
     scan_side = plan[plan.rindex("Exchange"):]
     assert "HashAggregate" in scan_side or "ObjectHashAggregate" in scan_side or "SortAggregate" in scan_side
+
+
+def test_partition_filter_prunes_statically(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from airshed.operators.merge import partition_filter
+
+    df = spark.createDataFrame(
+        [(1, "2026-04-08"), (2, "2026-04-09"), (3, None)], "v long, d string"
+    ).withColumn("date", F.to_date("d")).drop("d")
+    df.write.partitionBy("date").parquet(f"{scratch}/t")
+    table = spark.read.parquet(f"{scratch}/t")
+    batch = spark.createDataFrame([(9, None)], "v long, date date").unionByName(
+        spark.createDataFrame([(8,)], "v long").withColumn("date", F.to_date(F.lit("2026-04-09")))
+    )
+    pruned = table.where(partition_filter(batch, ["date"]))
+    assert sorted(r.v for r in pruned.collect()) == [2, 3]
+    assert "PartitionFilters: [" in _plan(pruned) and "concat_ws" in _plan(pruned)
+    assert partition_filter(batch.where("false"), ["date"]) is None
+
+
+def test_station_join_broadcasts_only_under_its_bound(spark, monkeypatch):
+    from airshed.operators import joins
+
+    facts = spark.range(100).withColumnRenamed("id", "station_id")
+    dim = spark.range(10).withColumnRenamed("id", "station_id")
+    assert "BroadcastHashJoin" in _plan(joins.attach(facts, dim))
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 5)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(joins.attach(facts, dim))
+        assert "BroadcastHashJoin" not in plan
+        assert joins.attach(facts, dim).count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
