@@ -13,7 +13,7 @@ from airshed.operators import cleaning
 from airshed.plans import inputs
 from airshed.plans.checks import quality_report_of
 from airshed.plans.operations import freshness
-from airshed.plans.silver import conform, read_silver_hourly, write_hourly_silver
+from airshed.plans.silver import conform, read_silver_hourly
 from airshed.functions import parse_offset_instant
 from airshed.schemas import BRONZE_HOURLY
 from airshed.sources import sinks
@@ -42,8 +42,24 @@ def refresh(
     now = now or dt.datetime.now(dt.timezone.utc)
     history_counts = cleaning.gate_history(history_text)
     sinks.overwrite_parquet(cleaning.history_to_silver(history_text, now), f"{out}/silver/historical")
+
+    # One pass over bronze yields both the gate counts and each station's newest
+    # load (one small row per station, checkpointed); the write is the second pass.
+    loads = checkpointed(
+        bronze_hourly.groupBy("station_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("us_aqi").isNull()).alias("null_us_aqi"),
+            F.max(parse_offset_instant("ingested_at")).alias("max_loaded_at"),
+        )
+    )
+    totals = loads.agg(F.sum("rows").alias("n"), F.sum("null_us_aqi").alias("nulls")).first()
+    hourly_counts = cleaning.HourlyCounts(int(totals["n"] or 0), int(totals["nulls"] or 0))
+    if hourly_counts.input_rows == 0:
+        raise cleaning.GateError("no rows in the hourly batch; nothing written")
+    if hourly_counts.null_us_aqi == hourly_counts.input_rows:
+        raise cleaning.GateError(f"us_aqi is NULL in all {hourly_counts.input_rows} rows; nothing written")
     hourly = cleaning.hourly_to_silver(conform(bronze_hourly, BRONZE_HOURLY), now)
-    hourly_counts = write_hourly_silver(hourly, f"{out}/silver/hourly")
+    sinks.append_partitioned(hourly, f"{out}/silver/hourly")
     log.info("silver: %s %s", history_counts, hourly_counts)
 
     silver_hourly = read_silver_hourly(spark, f"{out}/silver/hourly")
@@ -68,10 +84,9 @@ def refresh(
     )
 
     clock = now.astimezone(dt.timezone.utc).replace(tzinfo=None) if now.tzinfo else now
-    loads = bronze_hourly.select("station_id", parse_offset_instant("ingested_at").alias("t")).groupBy(
-        "station_id"
-    ).agg(F.max("t").alias("max_loaded_at"))
-    per_station = stations.select("station_id").join(loads, "station_id", "left")
+    per_station = stations.select("station_id").join(
+        loads.select("station_id", "max_loaded_at"), "station_id", "left"
+    )
     freshness(per_station, clock).write.mode("overwrite").parquet(f"{out}/checks/freshness")
 
     report = quality_report_of(stg_hourly, stg_historical, aqi, pollutants)

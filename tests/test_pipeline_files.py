@@ -40,3 +40,18 @@ def test_pipeline_from_raw_files(spark, scratch):
     got = [(r.observed_at, r.us_aqi, r.european_aqi, r.us_aqi_7d_avg, r.aqi_category) for r in mart.collect()]
     assert got == golden.EXPECTED_DAILY_AQI
     assert os.path.isdir(f"{scratch}/out/checks/freshness")
+
+
+def test_refresh_stops_before_hourly_writes_when_gated(spark, scratch):
+    import pytest
+
+    from airshed.operators.cleaning import GateError
+    from airshed.plans.pipeline import refresh
+    from pyspark.sql import functions as F
+
+    bronze = golden.bronze_hourly(spark).withColumn("us_aqi", F.lit(None).cast("bigint"))
+    stations = spark.createDataFrame([(golden.STATION,)], "station_id long")
+    with pytest.raises(GateError):
+        refresh(spark, bronze, golden.history_text(spark), stations, f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out/silver/hourly")
+    assert not os.path.exists(f"{scratch}/out/marts")
