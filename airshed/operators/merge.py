@@ -104,10 +104,10 @@ def upsert_latest(
     cols = batch.columns
     current = _read(spark, path, fmt, batch.schema)
     combined = batch
-    touched = partition_filter(batch, partition_by)
-    if touched is None:
-        return current
     if current is not None:
+        touched = partition_filter(batch, partition_by)
+        if touched is None:
+            return current
         combined = current.where(touched).select(*cols).unionByName(batch)
     payload = [c for c in cols if c not in keys and c not in accumulate]
     best = F.max(F.struct(*[F.col(c) for c in order_by], *[F.col(c).alias(f"_v_{c}") for c in payload]))
@@ -115,8 +115,8 @@ def upsert_latest(
     out = merged.select(
         *keys, *[F.col(f"_best._v_{c}").alias(c) for c in payload], *accumulate
     ).select(*cols)
-    # The write replaces partitions this plan reads: materialise it first.
-    overwrite_partitions(checkpointed(out), path, partition_by, fmt)
+    # When the write replaces partitions this plan reads, materialise it first.
+    overwrite_partitions(checkpointed(out) if current is not None else out, path, partition_by, fmt)
     return _read(spark, path, fmt, batch.schema)
 
 
@@ -192,5 +192,5 @@ def refresh_daily_aqi(
             F.trunc("observed_at", "month").alias("month"),
         )
     )
-    overwrite_partitions(checkpointed(mart), mart_path, ["month"])
+    overwrite_partitions(checkpointed(mart) if current is not None else mart, mart_path, ["month"])
     return spark.read.parquet(mart_path).drop("month")
