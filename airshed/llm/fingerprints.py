@@ -76,7 +76,7 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", r
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     n = runs or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(rows.approxQuantile("id", [i / n for i in range(1, n)], 0.2 / n)))
+    cuts = sorted(set(rows.approxQuantile("id", [i / n for i in range(1, n)], 0.2 / n))) if n > 1 else []
     run = F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"), lambda c: c < F.col("id")))
     order = Window.orderBy("run")
     heads = rows.groupBy(run.alias("run")).agg(F.max("id").alias("head"))

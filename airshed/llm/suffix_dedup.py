@@ -219,12 +219,25 @@ def _stretches(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "h long, doc long, first long, n long, body binary")
 
 
-def _removed(stretches: DataFrame) -> DataFrame:
+def _removed(stretches: DataFrame, shard: int) -> DataFrame:
     """Byte ranges (doc, low, high) covered by windows that an earlier document holds."""
 
-    def solve(table: pa.Table, earlier: Earlier) -> pa.RecordBatch:
+    def solve(table: pa.Table, earlier: Earlier, more: bool = False) -> pa.RecordBatch:
         h, doc, first, n = (table.column(c).to_numpy() for c in ("h", "doc", "first", "n"))
-        data, offsets = buffers(table.column("body").combine_chunks())
+        body = table.column("body").combine_chunks()
+        # rows come by id, so the first of equal stretches makes the later ones go whole
+        code = body.dictionary_encode().indices.to_numpy()
+        _, lead, back = np.unique(code, return_index=True, return_inverse=True)
+        later = doc > doc[lead[back]]
+        # a stretch alone with its anchor has nothing else to be compared with
+        bodies = np.bincount(np.unique(h[lead], return_inverse=True)[1])
+        alone = np.repeat(bodies, np.diff(np.concatenate([np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]])), [len(h)]]))) == 1
+        rest = np.flatnonzero(~later & (~alone | (h == h[-1]) | (h == (earlier.anchor if earlier.anchor is not None else h[-1]))))
+        whole = [doc[later], first[later], first[later] + n[later] + SPAN - 1]
+        if not len(rest):
+            return pa.RecordBatch.from_arrays([*map(pa.array, whole)], ["doc", "low", "high"])
+        h, doc, first, n = h[rest], doc[rest], first[rest], n[rest]
+        data, offsets = buffers(body.take(pa.array(rest)))
         row = np.repeat(np.arange(len(n)), n)
         inner = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
         window, owner = offsets[row] + inner, doc[row]
@@ -233,30 +246,31 @@ def _removed(stretches: DataFrame) -> DataFrame:
         if len(old):
             gone[old] |= earlier.holds(_strings(data, window[old]), owner[old])
         last = np.flatnonzero(h[row] == h[-1])
-        if len(last) > SHARD // SPAN:
+        if more:
             earlier.add(h[-1], _strings(data, window[last]), owner[last])
         place = first[row] + inner
         at = np.flatnonzero(gone)
         new = np.concatenate([np.ones(min(1, len(at)), bool), (np.diff(place[at]) != 1) | (np.diff(row[at]) != 0)])
         low = at[new]
         high = at[np.concatenate([new[1:], np.ones(min(1, len(at)), bool)])]
-        return pa.RecordBatch.from_arrays([pa.array(owner[low]), pa.array(place[low]), pa.array(place[high] + SPAN)], ["doc", "low", "high"])
+        part = owner[low], place[low], place[high] + SPAN
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(whole, part, strict=True)], ["doc", "low", "high"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earlier, held, size = Earlier(), [], 0
+        earlier, held, size, step = Earlier(), [], 0, max(1, shard // 512)
         for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                part = batch.slice(at, 4096)
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
                 held.append(part)
                 size += part.nbytes
-                if size < 2 * SHARD:
+                if size < 2 * shard:
                     continue
                 table = pa.Table.from_batches(held)
                 h = table.column("h").to_numpy()
                 end = int(np.searchsorted(h, h[-1]))
-                whole = end or len(h)
-                yield solve(table.slice(0, whole), earlier)
-                held = table.slice(whole).to_batches()
+                # an anchor that fills a whole shard goes on in the next one
+                yield solve(table.slice(0, end or len(h)), earlier, more=not end)
+                held = table.slice(end or len(h)).to_batches()
                 size = sum(b.nbytes for b in held)
         if sum(b.num_rows for b in held):
             yield solve(pa.Table.from_batches(held), earlier)
@@ -264,7 +278,7 @@ def _removed(stretches: DataFrame) -> DataFrame:
     return stretches.repartition("h").sortWithinPartitions("h", "doc").mapInArrow(run, "doc long, low long, high long")
 
 
-def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard: int = SHARD) -> DataFrame:
     """Per row ``id_col``, n_bytes, n_removed, n_spans and kept, the bytes that remain.
 
     A byte goes if a string of 50 bytes that covers it also starts in a
@@ -272,7 +286,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     maximal runs removed. Ids are whole numbers; rows with one id count as one
     document's versions and do not remove each other's bytes, and rows with a
     null id keep all. Null and empty texts and those under 50 bytes keep all.
-    Other columns of ``docs`` are ignored.
+    Other columns of ``docs`` are ignored. ``shard`` is the number of bytes
+    whose suffixes are sorted together; it does not change the result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # a later copy of a whole text goes whole; only what is left needs a closer look
@@ -280,7 +295,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     first = digests.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     store = checkpointed(digests.join(first, "digest").where("id > least").select("id").distinct())
     fresh = texts.join(store, "id", "left_anti").where("id is not null")
-    ranges = _removed(_stretches(fresh)).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    ranges = _removed(_stretches(fresh), shard).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     rows = texts.join(store.withColumn("copy", F.lit(True)), "id", "left").join(ranges.withColumnRenamed("doc", "id"), "id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
