@@ -1,12 +1,13 @@
 """Means rounded on their exact value.
 
 A double ``avg`` can land a hair below a true half (225.25 -> 225.2499...), and
-rounding then goes the wrong way. These aggregates sum each value as a whole
-number of millionths (a ``long``, exact for measures given to at most six
-decimals), so the per-reading work stays in fast integer arithmetic. Only the
-finishing step - one row per group - divides in decimal and rounds half away
-from zero on the exact mean. NaN and infinities have no exact form; when one
-is present the double mean (NaN or +-inf) wins, so NaN still propagates.
+rounding then goes the wrong way. These aggregates sum the decimal numbers
+that the values stand for. Values with at most six decimals, nearly all of
+them, are summed as whole units and millionths in ``long`` arithmetic; only the
+others take a decimal sum. The finishing step - one row per group - divides in
+decimal and rounds half away from zero on the exact mean. Groups holding NaN,
+an infinity or a value of ``LARGE`` or more take the double mean, so NaN still
+propagates and an absurd value never stops a job.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ SCALE_DIGITS = 6
 SCALE = 10**SCALE_DIGITS
 # A mean in millionths with ten more decimals: exact enough to decide any tie.
 SCALED = DecimalType(38, 10)
+LARGE = 1e9
 
 
 def _col(c: Column | str) -> Column:
@@ -29,25 +31,36 @@ def non_finite(d: Column) -> Column:
     return F.isnan(d) | (F.abs(d) == F.lit(float("inf")))
 
 
-def scaled(c: Column | str) -> Column:
-    """A value as a whole number of millionths; NULL for NULL, NaN and infinities."""
-    c = _col(c)
-    return F.when(~non_finite(c), F.round(c * F.lit(float(SCALE))).cast("long"))
+def exact_sum(c: Column | str) -> Column:
+    """Aggregate: the sum of ``c`` in millionths, as a decimal.
+
+    NULL when there is no value, or one that has no exact form here.
+    """
+    c = _col(c).cast("double")
+    usable = ~F.isnan(c) & (F.abs(c) < LARGE)
+    millionths = F.when(usable, F.round(c * F.lit(float(SCALE))).cast("long"))
+    short = millionths / F.lit(float(SCALE)) == c
+    units = F.sum(F.when(short, F.floor(millionths / F.lit(float(SCALE))))).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(7,0)")
+    parts = F.sum(F.when(short, F.pmod(millionths, F.lit(SCALE)))).cast("decimal(20,0)")
+    long = (F.when(usable, c).cast("decimal(25,16)") * F.lit(SCALE).cast("decimal(7,0)")).cast("decimal(25,10)")
+    rest = F.sum(F.when(~short, long))
+    none = F.lit(0).cast("decimal(20,0)")
+    total = F.coalesce(units, none).cast(SCALED) + F.coalesce(parts, none).cast(SCALED) + F.coalesce(rest, none).cast(SCALED)
+    return F.when((F.count(c) > 0) & (F.count(c) == F.count(millionths)), total.cast(SCALED))
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Aggregate: the mean of ``c`` in millionths, as a decimal (NULL when no finite value).
+    """Aggregate: the mean of ``c`` in millionths, as a decimal; NULL where :func:`exact_sum` is.
 
-    Pair it with ``F.avg`` of the same column to keep NaN; see :func:`finish_mean`.
+    Pair it with ``F.avg`` of the same column; see :func:`finish_mean`.
     """
-    s = scaled(c)
-    return (F.sum(s).cast("decimal(28,0)") / F.count(s)).cast(SCALED)
+    return (exact_sum(c).cast("decimal(35,7)") / F.count(_col(c))).cast(SCALED)
 
 
 def finish_mean(double_mean: Column, scaled_mean: Column, digits: int) -> Column:
     """One double from a double mean and its exact twin in millionths, rounded to ``digits``."""
     exact = F.round(scaled_mean, digits - SCALE_DIGITS).cast("double") / F.lit(float(SCALE))
-    return F.when(non_finite(double_mean), double_mean).otherwise(exact)
+    return F.when(non_finite(double_mean), double_mean).otherwise(F.coalesce(exact, F.round(double_mean, digits)))
 
 
 def rounded_mean(c: Column | str, digits: int) -> Column:

@@ -118,6 +118,9 @@ def aqi_category(c: ColumnLike) -> Column:
 
 
 def run_slot(ts: ColumnLike) -> tuple[Column, Column]:
-    """Bronze slot of a run start time: ISO day text and two-digit hour."""
+    """Bronze slot of a run start time: ISO day text and two-digit hour.
+
+    Zoneless times are taken as stored, whatever the session's time zone.
+    """
     ts = _col(ts)
-    return F.date_format(ts, "yyyy-MM-dd"), F.date_format(ts, "HH")
+    return F.to_date(ts).cast("string"), F.lpad(F.hour(ts).cast("string"), 2, "0")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import aqi_category, first_present
-from airshed.functions.exact import SCALED, exact_mean, finish_mean, rounded_mean, scaled
+from airshed.functions.exact import SCALED, exact_mean, exact_sum, finish_mean, rounded_mean
 from airshed.schemas import INDICES, MEASURES, POLLUTANTS
 
 Keys = Sequence[str]
@@ -85,7 +85,8 @@ def merge_daily(combined: DataFrame, keys: Keys = (), digits: int = 1) -> DataFr
     for c in INDICES:
         n = F.sum(c + "__n")
         plain = F.sum(c + "__dsum") / n
-        exact = F.sum(c + "__sum") / n
+        inexact = F.count(F.when(F.col(c + "__sum").isNull() & (F.col(c + "__n") > 0), 1))
+        exact = F.when(inexact == 0, F.sum(c + "__sum") / n)
         aggs.append(finish_mean(plain, exact, digits).alias(c))
     return combined.groupBy(*[F.col(k) for k in keys], "observed_at").agg(*aggs)
 
@@ -102,7 +103,7 @@ def history_index_parts(historical_staged: DataFrame, keys: Keys = ()) -> DataFr
     """
     aggs = []
     for c in INDICES:
-        aggs += _parts(c, F.sum(scaled(c)), F.count(c), F.sum(c))
+        aggs += _parts(c, exact_sum(c), F.count(c), F.sum(c))
     return (
         historical_staged.where(F.col("us_aqi").isNotNull())
         .groupBy(*[F.col(k) for k in keys], "observed_at")

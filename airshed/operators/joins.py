@@ -1,24 +1,15 @@
-"""Attaching station attributes to facts without a hot-key shuffle.
+"""Attaching station attributes to facts.
 
-Readings are skewed: one dense station can hold a large share of them, and a
-sort-merge join on ``station_id`` would route all of that station's rows to
-one task. When the station side is proven small (its row count is checked
-against a bound), it is broadcast and the facts never shuffle. Beyond the
-bound the join is a plain shuffle join, and adaptive execution's skew-join
-handling splits the hot partition.
+Spark broadcasts the station side when its statistics show that it is small
+enough, so facts stay where they are. Otherwise the join shuffles, and adaptive
+execution splits the partition of a station that holds a large share of rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A narrow station projection of this many rows stays well under 100 MB.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def attach(facts: DataFrame, dim: DataFrame, key: str = "station_id", how: str = "inner") -> DataFrame:
-    """Join a dimension to facts on ``key``, broadcasting it only when checked small."""
-    small = dim.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    side = F.broadcast(dim) if small else dim
-    return facts.join(side, key, how)
+    """Join a dimension to facts on ``key``."""
+    return facts.join(dim, key, how)

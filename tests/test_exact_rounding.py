@@ -49,3 +49,21 @@ def test_nan_and_null_in_a_group(spark):
     assert got[3] == 2.3  # 2.25 rounds away from zero
     neg = spark.createDataFrame([(1, -2.25)], "g int, v double").groupBy("g").agg(rounded_mean("v", 1).alias("m"))
     assert neg.first().m == -2.3
+
+
+def test_many_decimals_large_values_and_large_sums(spark):
+    rows = [(1, 10.0549999996), (2, 1e15), (2, 1.0), (3, 1e300), (4, -0.1), (4, -0.2)] + [(5, 999_999_999.25)] * 20_000
+    got = {r.g: r.m for r in spark.createDataFrame(rows, "g int, v double").groupBy("g").agg(rounded_mean("v", 2).alias("m")).collect()}
+    assert got == {1: 10.05, 2: 500000000000000.5, 3: 1e300, 4: -0.15, 5: 999_999_999.25}
+
+
+def test_run_slots_do_not_depend_on_the_session_zone(spark):
+    from airshed.functions import run_slot
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("select timestamp_ntz'2026-03-08 02:30:00' ts").select(*run_slot("ts")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2026-03-08", "02")

@@ -72,18 +72,16 @@ def test_partition_filter_prunes_statically(spark, scratch):
     assert partition_filter(batch.where("false"), ["date"]) is None
 
 
-def test_station_join_broadcasts_only_under_its_bound(spark, monkeypatch):
+def test_station_join_broadcasts_only_what_statistics_show_to_be_small(spark):
     from airshed.operators import joins
 
     facts = spark.range(100).withColumnRenamed("id", "station_id")
     dim = spark.range(10).withColumnRenamed("id", "station_id")
     assert "BroadcastHashJoin" in _plan(joins.attach(facts, dim))
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 5)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(joins.attach(facts, dim))
-        assert "BroadcastHashJoin" not in plan
+        assert "BroadcastHashJoin" not in _plan(joins.attach(facts, dim))
         assert joins.attach(facts, dim).count() == 10
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
