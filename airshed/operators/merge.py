@@ -31,8 +31,14 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         df = spark.read.parquet(path)
         df.schema  # resolve now, so a missing path surfaces here
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        return _none_if_missing(error)
+
+
+def _none_if_missing(error: AnalysisException) -> None:
+    """Only a folder that is missing or empty means that there is no table yet."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
 
 
 _SEP = "\u0001"
@@ -81,8 +87,8 @@ def _read(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame | None:
         df = spark.read.schema(schema).format(fmt).load(path)
         df.schema
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        return _none_if_missing(error)
 
 
 def upsert_latest(

@@ -48,6 +48,9 @@ BRONZE_HOURLY = T.StructType(
     + [T.StructField(c, T.LongType()) for c in INDICES]
 )
 
+# The same records as JSON text, where an index of 60 may stand as 60.0, which a whole-number field would read as NULL.
+BRONZE_JSON = T.StructType([T.StructField(f.name, T.DoubleType()) if f.name in INDICES else f for f in BRONZE_HOURLY])
+
 # Silver hourly reading, in written column order (date is the partition column).
 SILVER_HOURLY_COLUMNS = (
     ("station_id", "sensor_id", "timestamp")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.schemas import BRONZE_HOURLY, MEASURES
+from airshed.schemas import BRONZE_JSON, MEASURES
 from airshed.sources.workspace import table_path
 
 
@@ -21,7 +21,7 @@ def read_hourly_json(
     spark: SparkSession,
     path: str | list[str],
     multiline: bool = True,
-    schema: StructType = BRONZE_HOURLY,
+    schema: StructType = BRONZE_JSON,
 ) -> DataFrame:
     """Bronze hourly records with a declared schema (pollutants always doubles).
 

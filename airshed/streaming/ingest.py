@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.cleaning import hourly_to_silver
 from airshed.operators.merge import partition_filter, read_if_exists
-from airshed.schemas import BRONZE_HOURLY, SILVER_HOURLY, SILVER_HOURLY_COLUMNS
+from airshed.schemas import BRONZE_JSON, SILVER_HOURLY, SILVER_HOURLY_COLUMNS
 from airshed.sources.sinks import append_partitioned
 from airshed.streaming.runner import run_until_drained
 
@@ -101,7 +101,7 @@ def ingest_hourly_incremental(
     ``gate="record"`` gates each record alone, for sources where every file
     holds one reading.
     """
-    reader = spark.readStream.schema(BRONZE_HOURLY).option("multiLine", multiline)
+    reader = spark.readStream.schema(BRONZE_JSON).option("multiLine", multiline)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.json(src).withColumn("_file", F.col("_metadata.file_path"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import strict_minute
 from airshed.operators.merge import upsert_latest
-from airshed.schemas import BRONZE_HOURLY
+from airshed.schemas import BRONZE_JSON
 from airshed.streaming.runner import run_until_drained
 
 ROLLUP_KEY = ("station_id", "observed_at")
@@ -54,7 +54,7 @@ def daily_station_rollup(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the daily rollup of the bronze JSON files under ``src`` up to date."""
-    reader = spark.readStream.schema(BRONZE_HOURLY).option("multiLine", multiline)
+    reader = spark.readStream.schema(BRONZE_JSON).option("multiLine", multiline)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rollup = daily_rollup(reader.json(src))
