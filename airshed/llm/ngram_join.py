@@ -8,7 +8,9 @@ Every pair at or above the threshold is found (no sampling, no bands):
    positions of a match and the number of prefix matches bound the overlap
    that a pair can still reach; pairs that cannot reach it go.
 3. What is left is verified once per pair on the full sets, after a suffix
-   filter that compares how a pivot splits both sets.
+   filter that compares how a pivot splits both sets. Where all remaining
+   documents of a shared n-gram are compared, sketches of the sets rule most
+   pairs out before they become rows.
 
 Documents with equal sets are one node. Within the documents sharing a prefix
 n-gram, a hub is compared with the others first. Pairs already known to be in
@@ -35,6 +37,8 @@ FREQUENT = 1 << 17
 REPORT = 6
 #: Rounds in which one hub per shared n-gram is compared, before all remaining pairs are.
 HUB_ROUNDS = 2
+#: 64-bit words of a document's sketch. It only rules pairs out, so its size never changes a result.
+SKETCH = 16
 
 
 def frequent_ngrams(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,8 +73,14 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.bitwise_xor.reduce(mix(shingles + mix(place)), keepdims=True)).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Per bit whether an odd number of n-grams fall on it, so two sketches differ in no more bits than their sets in n-grams."""
+    falls = np.bincount((shingles % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH)
+    return np.packbits((falls & 1).astype(bool)).view(np.int64)
+
+
 def _signatures(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row: id, size of its set, the set's id and its rare-first prefix."""
+    """Per row: id, size of its set, the set's id, its rare-first prefix and its sketch."""
     frequent = frequent_ngrams(texts, n)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +92,12 @@ def _signatures(texts: DataFrame, n: int, percent: int) -> DataFrame:
             flat = np.concatenate([np.zeros(0, np.uint64), *prefix]).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(keep)]).astype(np.int32)), pa.array(flat))
             ids = pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), ids, lists], ["id", "n", "node", "prefix"])
+            bits = np.concatenate([np.zeros(0, np.int64), *map(_sketch, sets)])
+            sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * SKETCH), pa.array(bits))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sizes), ids, lists, sketches], ["id", "n", "node", "prefix", "sketch"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"id {kind}, n long, node long, prefix array<long>")
+    return texts.mapInArrow(sign, f"id {kind}, n long, node long, prefix array<long>, sketch array<long>")
 
 
 def _members(signatures: DataFrame) -> DataFrame:
@@ -187,9 +199,11 @@ def _links(texts: DataFrame, signatures: DataFrame, members: DataFrame, n: int,
             pairs = at.withColumn("hub", hub).where("class <> hub.class").selectExpr("hub.node a", "node b", "hub.n na", "n nb", "hub.at ia", "at ib")
         else:
             at = at.withColumn("low", F.min("class").over(group)).withColumn("high", F.max("class").over(group)).where("low <> high")
-            one, two = at.selectExpr("h", "node a", "n na", "at ia", "class ca"), at.selectExpr("h", "node b", "n nb", "at ib", "class cb")
+            at = at.join(signatures.groupBy("node").agg(F.first("sketch").alias("sketch")), "node")
+            one, two = at.selectExpr("h", "node a", "n na", "at ia", "class ca", "sketch sa"), at.selectExpr("h", "node b", "n nb", "at ib", "class cb", "sketch sb")
             near = f"100 * na >= {percent} * nb and 100 * nb >= {percent} * na"
-            pairs = one.join(two, "h").where(f"a < b and ca <> cb and {near}")
+            differ = " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH))
+            pairs = one.join(two, "h").where(f"a < b and ca <> cb and {near} and (100 + {percent}) * (na + nb - ({differ})) >= 2 * {percent} * (na + nb)")
         pairs = checkpointed(_bounded(pairs, percent).join(tried, ["a", "b"], "left_anti"))
         if pairs.isEmpty():
             continue
