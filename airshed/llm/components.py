@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.sources.workspace import checkpointed
+from airshed.llm.storage import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,11 +16,11 @@ def components(links: DataFrame) -> DataFrame:
     gathered per node, never its neighbours, so a node with very many links is
     no burden on one task. Links with a null or from a node to itself are ignored.
     """
-    links = checkpointed(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while (now := _digest(links)) != before:
         before = now
-        links = checkpointed(_small_star(_large_star(links)))
+        links = stored(_small_star(_large_star(links)))
     nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(links.select("b", "b").distinct())
 
@@ -33,7 +33,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour or itself."""
     both = links.union(links.select(F.col("b"), F.col("a")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

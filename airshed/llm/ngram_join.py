@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.components import components
+from airshed.llm.storage import stored
 from airshed.llm.words import grams, mix, shingle_sets, words
 from airshed.sources.workspace import checkpointed
 
@@ -204,13 +205,13 @@ def _links(texts: DataFrame, signatures: DataFrame, members: DataFrame, n: int,
             near = f"100 * na >= {percent} * nb and 100 * nb >= {percent} * na"
             differ = " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH))
             pairs = one.join(two, "h").where(f"a < b and ca <> cb and {near} and (100 + {percent}) * (na + nb - ({differ})) >= 2 * {percent} * (na + nb)")
-        pairs = checkpointed(_bounded(pairs, percent).join(tried, ["a", "b"], "left_anti"))
+        pairs = stored(_bounded(pairs, percent).join(tried, ["a", "b"], "left_anti"))
         if pairs.isEmpty():
             continue
         tried = tried.union(pairs)
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         ids = signatures.select("id", "node").join(wanted, "node").groupBy("node").agg(F.min("id").alias("least")).select("least").distinct()
         sets = texts.join(ids, texts["id"].eqNullSafe(ids["least"]), "left_semi").select("text").mapInArrow(shingles, "node long, shingles binary")
-        sets = checkpointed(sets.dropDuplicates(["node"]))
-        links = checkpointed(links.union(_similar(pairs, sets, percent)))
+        sets = stored(sets.dropDuplicates(["node"]))
+        links = stored(links.union(_similar(pairs, sets, percent)))
     return links
