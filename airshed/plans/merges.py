@@ -52,21 +52,33 @@ def merge_hourly_latest_wins(spark: SparkSession, root: str, path: str | None =
 HISTORY_KEY = ("station_id", "observed_at")
 
 
+def with_file_order(lines: DataFrame) -> DataFrame:
+    """Lines read from Parquet files with the name of their file and their place in it.
+
+    Spark reads large files first and splits them, so the order in which rows
+    are read says nothing about which line is the later one.
+    """
+    return lines.withColumns({"line_file": F.col("_metadata.file_name"), "line_no": F.col("_metadata.row_index")})
+
+
 def history_merge_rows(text: DataFrame, load_seq: int) -> DataFrame:
     """History lines with a valid day, measures parsed, tagged with load and line order.
 
-    The line order is the order of the rows as read; within one load a later
-    line revises an earlier one of the same station-day.
+    Within one load a later line revises an earlier one of the same
+    station-day. Lines are ordered by the columns ``with_file_order`` adds, or
+    as they are read where ``text`` has none.
     """
     day = F.to_date(normalize_date("date"))
+    if "line_no" not in text.columns:
+        text = text.withColumns({"line_file": F.lit(""), "line_no": F.monotonically_increasing_id()})
     return (
-        text.withColumn("line_no", F.monotonically_increasing_id())
-        .where(day.isNotNull())
+        text.where(day.isNotNull())
         .select(
             "station_id",
             day.alias("observed_at"),
             *[parse_measure(c).alias(c) for c in MEASURES],
             F.lit(load_seq).cast("bigint").alias("load_seq"),
+            "line_file",
             "line_no",
             F.lit(1).cast("bigint").alias("revisions"),
             F.year(day).alias("year"),
@@ -81,14 +93,14 @@ def merge_history(spark: SparkSession, path: str, text_batch: DataFrame, load_se
     """
     rows = history_merge_rows(text_batch, load_seq)
     return upsert_latest(
-        spark, path, rows, HISTORY_KEY, ("load_seq", "line_no"), ("year",), accumulate=("revisions",)
+        spark, path, rows, HISTORY_KEY, ("load_seq", "line_file", "line_no"), ("year",), accumulate=("revisions",)
     )
 
 
 def merge_history_revisions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Merge the daily history into a fresh keyed table: one row per station-day."""
     path = path or run_dir(spark, "history_latest")
-    merged = merge_history(spark, path, inputs.history_text(spark, root), load_seq=1)
+    merged = merge_history(spark, path, with_file_order(inputs.history_text(spark, root)), load_seq=1)
     return merged.select(*HISTORY_KEY, *MEASURES, "revisions")
 
 

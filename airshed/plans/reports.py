@@ -60,7 +60,7 @@ def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 # WHO 2021 air-quality guideline levels in µg/m³ (24-hour means; ozone is the
-# peak-season 8-hour level), used to put the six pollutants on one scale.
+# 8-hour level), used to put the six pollutants on one scale.
 GUIDELINES = {
     "pm10": 45.0,
     "pm2_5": 15.0,

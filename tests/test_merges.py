@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from airshed.operators import cleaning
 from airshed.plans import inputs
-from airshed.plans.merges import HOURLY_COLUMNS, merge_history, merge_hourly, refresh_mart_daily_aqi
+from airshed.plans.merges import HOURLY_COLUMNS, merge_history, merge_history_revisions, merge_hourly, refresh_mart_daily_aqi
 from airshed.plans.silver import write_hourly_silver
 from airshed.schemas import HISTORY_TEXT
 from tests import golden
@@ -46,6 +47,19 @@ def test_history_revision_replaces_earlier_line(spark, scratch):
     assert len(out) == 1 and out[0].us_aqi == 55.0 and out[0].revisions == 2
 
 
+def test_later_line_of_an_export_wins_whatever_the_file_sizes(spark, scratch):
+    def line(station, aqi):
+        return (station, "01-02-26", "10", "", "", "", "", "", "", "", "", aqi, "20")
+
+    files = {"a": [line(1, "50"), line(2, "60"), line(2, "65")], "b": [line(1, "55"), *(line(s, "70") for s in range(10, 3000))]}
+    for name, lines in files.items():
+        table = spark.createDataFrame(lines, HISTORY_TEXT).toPandas()
+        os.makedirs(f"{scratch}/daily_history.parquet", exist_ok=True)
+        table.to_parquet(f"{scratch}/daily_history.parquet/{name}.parquet", index=False)
+    merged = merge_history_revisions(spark, scratch, f"{scratch}/merged").where("station_id < 10")
+    assert {(r.station_id, r.us_aqi, r.revisions) for r in merged.collect()} == {(1, 55.0, 2), (2, 65.0, 2)}
+
+
 def test_incremental_mart_equals_rebuild_golden(spark, scratch):
     hist_silver = cleaning.history_to_silver(golden.history_text(spark))
     hist_silver.write.parquet(f"{scratch}/silver_history")
