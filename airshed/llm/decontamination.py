@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.words import grams, words
+from airshed.llm.storage import stored
+from airshed.llm.words import grams, slices, words
 from airshed.sources.workspace import checkpointed
 
 SEED = 3
@@ -96,26 +97,35 @@ def find_leaks(
     bitmap = _bitmap(seeds)
 
     def hit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word = words(batch.column("body"))
+        for part in (p for batch in batches for p in slices(batch, "body")):
+            word = words(part.column("body"))
             h, whole = grams(word, SEED)
             place = (h.view(np.int64) % BITS).astype(np.uint64)
             found = np.flatnonzero(whole & ((bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)) == 1))
+            if not len(found):
+                continue
             owner = np.searchsorted(word.first, found, side="right") - 1
-            first, last = word.first[owner], word.first[owner + 1]
-            block = first + (found - first) // reach * reach
-            # a copy of any item around the hit lies within one block's length of the hit's block
-            low, high = np.maximum(first, block - reach), np.minimum(last, block + 2 * reach)
+            block = word.first[owner] + (found - word.first[owner]) // reach * reach
+            # a block lists each of its seeds once
+            seed = h[found].view(np.int64)
+            by = np.lexsort((seed, block))
+            by = by[np.concatenate([[True], (np.diff(block[by]) != 0) | (np.diff(seed[by]) != 0)])]
+            owner, block, seed = owner[by], block[by], seed[by]
+            start = np.flatnonzero(np.concatenate([[True], np.diff(block) != 0]))
+            owner, block = owner[start], block[start]
+            # a copy of any item around a hit lies within one block's length of the hit's block
+            low, high = np.maximum(word.first[owner], block - reach), np.minimum(word.first[owner + 1], block + 2 * reach)
             passage = [word.hash[a:b].tobytes() for a, b in zip(low, high, strict=True)]
-            doc, seed = owner, h[found].view(np.int64)
-            rows = [batch.column("id").take(pa.array(doc, pa.int64())), pa.array(seed, pa.int64()), pa.array(passage, pa.binary())]
-            yield pa.RecordBatch.from_arrays(rows, ["id", "h", "passage"])
+            seeds = pa.ListArray.from_arrays(pa.array(np.append(start, len(seed)).astype(np.int32)), pa.array(seed))
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), seeds, pa.array(passage, pa.binary())], ["id", "seeds", "passage"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.expr(_normal(f"`{text_col}`")).alias("body"))
-    hits = checkpointed(texts.mapInArrow(hit, f"id {kind}, h long, passage binary").distinct())
-    pairs = hits.join(_rare(seeds, hits, distinct), "h").select("id", "passage", "item").distinct()
-    pairs = pairs.join(distinct, "item").select("id", "passage", "item", "body")
+    passages = stored(texts.mapInArrow(hit, f"id {kind}, seeds array<long>, passage binary").withColumn("at", F.monotonically_increasing_id()))
+    # passages are wide, so only their numbers meet the seeds
+    hits = passages.select("at", F.explode("seeds").alias("h"))
+    pairs = hits.join(_rare(seeds, hits, distinct), "h").select("at", "item").distinct()
+    pairs = pairs.join(passages, "at").join(distinct, "item").select("id", "passage", "item", "body")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

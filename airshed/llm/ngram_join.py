@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.components import components
 from airshed.llm.storage import stored
-from airshed.llm.words import grams, mix, shingle_sets, words
+from airshed.llm.words import grams, mix, shingle_sets, slices, words
 from airshed.sources.workspace import checkpointed
 
 #: Entries of the table of frequent n-grams. It only orders n-grams, so its size never changes a result.
@@ -85,7 +85,7 @@ def _signatures(texts: DataFrame, n: int, percent: int) -> DataFrame:
     frequent = frequent_ngrams(texts, n)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (p for whole in batches for p in slices(whole, "text")):
             sets = shingle_sets(batch.column("text"), n)
             sizes = np.array([len(s) for s in sets], np.int64)
             keep = sizes - (percent * sizes + 99) // 100 + (sizes > 0)
@@ -185,7 +185,7 @@ def _links(texts: DataFrame, signatures: DataFrame, members: DataFrame, n: int,
     """Verified links enough to connect every component."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (p for whole in batches for p in slices(whole, "text")):
             sets = [s for s in shingle_sets(batch.column("text"), n) if len(s)]
             yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 

@@ -90,6 +90,16 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``PIECE`` bytes of text, so that results are bounded too."""
+    _, offsets = buffers(batch.column(column))
+    row = 0
+    while row < batch.num_rows:
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE, side="right")) - 1)
+        yield batch.slice(row, end - row)
+        row = end
+
+
 def words(texts: pa.Array) -> Words:
     """Every word of a string array without nulls."""
     data, offsets = buffers(texts)
