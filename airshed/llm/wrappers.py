@@ -118,36 +118,37 @@ def align(one: list, two: list) -> list:
 
 
 def article_slots(wrapper: list) -> list[str]:
-    """Paths of the elements whose text is the article's.
+    """Paths of the elements whose text can be the article's: all outside menus, adverts and the like."""
+    found = set()
 
-    That is all text outside menus, adverts and the like, within article or
-    main elements if the wrapper has any with text.
-    """
-    inside, outside = set(), set()
-
-    def walk(node: list, path: tuple[str, ...], article: bool) -> None:
-        path, article = (*path, node[0]), article or node[0] in ARTICLE
+    def walk(node: list, path: tuple[str, ...]) -> None:
+        path = (*path, node[0])
         for part in node[2]:
             if part[0] == TEXT:
-                (inside if article else outside).add("/".join(path))
+                found.add("/".join(path))
             elif part[0][0] != "!":
-                walk(part, path, article)
+                walk(part, path)
 
-    walk(wrapper, (), False)
-    return sorted(inside or outside)
+    walk(wrapper, ())
+    return sorted(found)
 
 
 def read_slots(page: str, slots: frozenset[str]) -> str:
-    """The text of a page in the given slots, one line per block."""
-    blocks, block = [], []
+    """The text of a page in the given slots, one line per block.
+
+    If the page has such text within article or main elements, only that counts.
+    """
+    blocks, block, inside = [], [], False
     for path, text in _events(page):
         if not text:
-            blocks.append(block)
+            blocks.append((inside, block))
             block = []
         elif "/".join(path) in slots:
+            inside = not ARTICLE.isdisjoint(path)
             block.append(text)
-    lines = (" ".join(html.unescape("".join(b)).split()) for b in [*blocks, block] if b)
-    return "\n".join(line for line in lines if line)
+    lines = [(inside, " ".join(html.unescape("".join(b)).split())) for inside, b in [*blocks, (inside, block)] if b]
+    bounded = any(inside and line for inside, line in lines)
+    return "\n".join(line for inside, line in lines if line and inside >= bounded)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
