@@ -1,11 +1,12 @@
 """Extract the main text of web pages with wrappers inferred per host.
 
 A wrapper is a union-free expression over the pages of a host: elements in
-order, each required, optional or repeated, with slots where text stands. It
-starts as the structure of one page and is aligned with one structure after
-another: what only one side has becomes optional, runs of alike siblings
-become one repeated group. The wrapper then says which text slots belong to
-the article, and every page's text is read from those slots.
+order, each required, optional or repeated, with the texts that stand between
+them. It starts as the structure of one page and is aligned with one structure
+after another: what only one side has becomes optional, runs of alike siblings
+become one repeated group, and a text that differs becomes a slot. Texts that
+all pages hold at one place are the host's template. A page is read by matching
+it with the wrapper; what stands in slots, outside menus and adverts, is its text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,164 +40,190 @@ _ASIDE_NAME = re.compile(
 )
 ARTICLE = frozenset(("article", "main"))
 TEXT = "#"
+#: Groups in which the pages of one host are aligned first, so that a host with most pages is spread over tasks.
+PARTS = 256
 
 
-def _events(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """(path of open block elements, text) in page order; the text is empty where an element begins."""
-    path: list[str] = ["page"]
-    at = 0
+def _tree(page: str) -> list:
+    """The block elements of a page as [element, "1", parts], with each block of text as [TEXT, "1", text]."""
+    root = ["page", "1", []]
+    path, block, at = [root], [], 0
+
+    def end_block() -> None:
+        text = " ".join(html.unescape("".join(block)).split())
+        if text:
+            path[-1][2].append([TEXT, "1", text])
+        block.clear()
+
     for m in _TOKEN.finditer(page):
-        if m.start() > at:
-            yield tuple(path), page[at : m.start()]
+        block.append(page[at : m.start()])
         at, tag = m.end(), (m[3] or "").lower()
         if tag == "br":
-            yield tuple(path), " "
+            block.append(" ")
         if not tag or tag in INLINE:
             continue
+        end_block()
         if m[2]:
-            depth = next((i for i in range(len(path) - 1, 0, -1) if path[i].lstrip("!") == tag), 0)
+            depth = next((i for i in range(len(path) - 1, 0, -1) if path[i][0].lstrip("!") == tag), 0)
             if depth:
                 del path[depth:]
-        else:
-            if path[-1].lstrip("!") == "p" or path[-1] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                path.pop()
-            names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4])) if m[4] else ""
-            path.append("!" + tag if tag in ASIDE or names and _ASIDE_NAME.search(names) else tag)
-        yield tuple(path), ""
-        if tag in VOID and not m[2]:
+            continue
+        if path[-1][0].lstrip("!") == "p" or path[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             path.pop()
-    if at < len(page):
-        yield tuple(path), page[at:]
+        names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4])) if m[4] else ""
+        node = ["!" + tag if tag in ASIDE or names and _ASIDE_NAME.search(names) else tag, "1", []]
+        path[-1][2].append(node)
+        if tag not in VOID:
+            path.append(node)
+    block.append(page[at:])
+    end_block()
+    return root
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=7).digest())
 
 
 def structure(page: str) -> list:
-    """A page as [element, how often, parts]; how often is "1", "?" or "+"."""
-    root = ["page", "1", []]
-    open_nodes, path = [root], ("page",)
-    for now, text in _events(page):
-        shared = next((i for i, (a, b) in enumerate(zip(path, now, strict=False)) if a != b), min(len(path), len(now)))
-        if not text and shared == len(now) and len(now) >= len(path):
-            shared -= 1  # the same element once more
-        while len(open_nodes) > shared:
-            _fold(open_nodes.pop(), open_nodes[-1][2] if len(open_nodes) > 1 else [])
-        for name in now[shared:]:
-            node = [name, "1", []]
-            open_nodes[-1][2].append(node)
-            open_nodes.append(node)
-        path = now
-        parts = open_nodes[-1][2]
-        if text.strip() and not (parts and parts[-1][0] == TEXT):
-            parts.append([TEXT, "1", []])
-    while len(open_nodes) > 1:
-        _fold(open_nodes.pop(), open_nodes[-1][2])
-    return root
+    """A page as [element, how often, parts]; how often is "1", "?" or "+".
 
+    Texts are [TEXT, how often, digests, page]: what every page holds there,
+    and a digest of the page, or 0 for several pages. Menus and the like are
+    left without parts.
+    """
+    leaves: list = []
+
+    def fold(node: list) -> list:
+        parts: list = []
+        for name, often, inner in node[2]:
+            if name == TEXT:
+                part = [name, often, [_digest(inner)], 0]
+                leaves.append((part, inner))
+            else:
+                part = [name, often, []] if name[0] == "!" else fold([name, often, inner])
+            if parts and parts[-1][0] == name:
+                parts[-1] = align(parts[-1], part, same_page=True)
+                parts[-1][1] = "+"
+            else:
+                parts.append(part)
+        return [node[0], node[1], parts]
+
+    root = fold(_tree(page))
+    own = _digest("\n".join(text for _, text in leaves)) or 1
+    for leaf, _ in leaves:
+        leaf[3] = own
+    return root
 
-def _fold(node: list, siblings: list) -> None:
-    """Make a finished element and an alike one just before it a repeated group."""
-    if len(siblings) > 1 and siblings[-1] is node and siblings[-2][0] == node[0]:
-        siblings[-2:] = [align(siblings[-2], node)]
-        siblings[-1][1] = "+"
 
+def align(one: list, two: list, same_page: bool = False) -> list:
+    """The smallest expression found that covers both elements.
 
-def align(one: list, two: list) -> list:
-    """The smallest expression found that covers both elements."""
+    Texts of other pages stay only where they are equal; those that one page
+    repeats are all kept.
+    """
     often = "+" if "+" in (one[1], two[1]) else "?" if "?" in (one[1], two[1]) else "1"
-    if one[2] == two[2]:
-        return [one[0], often, one[2]]
+    if one[0] == TEXT:
+        if same_page:
+            one[2].extend(two[2])
+            return one
+        return [TEXT, often, sorted({*one[2]} & {*two[2]}), one[3] if one[3] == two[3] else 0]
+    names, others = [p[0] for p in one[2]], [p[0] for p in two[2]]
+    if names == others:
+        return [one[0], often, [align(x, y, same_page) for x, y in zip(one[2], two[2], strict=True)]]
     parts = []
-    for kind, a, b, c, d in SequenceMatcher(None, [p[0] for p in one[2]], [p[0] for p in two[2]], autojunk=False).get_opcodes():
+    for kind, a, b, c, d in SequenceMatcher(None, names, others, autojunk=False).get_opcodes():
         if kind == "equal":
-            parts += [align(x, y) for x, y in zip(one[2][a:b], two[2][c:d], strict=True)]
+            parts += [align(x, y, same_page) for x, y in zip(one[2][a:b], two[2][c:d], strict=True)]
         else:
-            parts += [[p[0], "?" if p[1] == "1" else p[1], p[2]] for p in one[2][a:b] + two[2][c:d]]
-    # an optional element beside an alike one is the same group once more
-    out: list = []
-    for part in parts:
-        if out and out[-1][0] == part[0]:
-            out[-1] = align(out[-1], part)
-            out[-1][1] = "+" if part[0] != TEXT else out[-1][1]
-        else:
-            out.append(part)
-    return [one[0], often, out]
-
+            for part in one[2][a:b] + two[2][c:d]:
+                part[1] = "?" if part[1] == "1" else part[1]
+                parts.append(part)
+    return [one[0], often, parts]
 
-def article_slots(wrapper: list) -> list[str]:
-    """Paths of the elements whose text can be the article's: all outside menus, adverts and the like."""
-    found = set()
 
-    def walk(node: list, path: tuple[str, ...]) -> None:
-        path = (*path, node[0])
-        for part in node[2]:
-            if part[0] == TEXT:
-                found.add("/".join(path))
-            elif part[0][0] != "!":
-                walk(part, path)
-
-    walk(wrapper, ())
-    return sorted(found)
-
-
-def read_slots(page: str, slots: frozenset[str]) -> str:
-    """The text of a page in the given slots, one line per block.
+def read_page(page: str, wrapper: list) -> str:
+    """The text of a page that is not the template of its host, one line per block.
 
     If the page has such text within article or main elements, only that counts.
     """
-    blocks, block, inside = [], [], False
-    for path, text in _events(page):
-        if not text:
-            blocks.append((inside, block))
-            block = []
-        elif "/".join(path) in slots:
-            inside = not ARTICLE.isdisjoint(path)
-            block.append(text)
-    lines = [(inside, " ".join(html.unescape("".join(b)).split())) for inside, b in [*blocks, (inside, block)] if b]
-    bounded = any(inside and line for inside, line in lines)
-    return "\n".join(line for inside, line in lines if line and inside >= bounded)
+    lines: list[tuple[bool, str]] = []
+
+    def walk(node: list, known: list, article: bool) -> None:
+        article = article or node[0] in ARTICLE
+        groups = [list(parts) for _, parts in groupby(node[2], itemgetter(0))]
+        names, others = [g[0][0] for g in groups], [p[0] for p in known]
+        found = known
+        if names != others:
+            found = [None] * len(groups)
+            for a, b, n in SequenceMatcher(None, names, others, autojunk=False).get_matching_blocks():
+                found[a : a + n] = known[b : b + n]
+        for group, part in zip(groups, found, strict=True):
+            for name, _, inner in group:
+                if name == TEXT:
+                    # what a single page holds says nothing about its host
+                    if not part or part[3] or _digest(inner) not in part[2]:
+                        lines.append((article, inner))
+                elif name[0] != "!":
+                    walk([name, "1", inner], part[2] if part else [], article)
+
+    walk(_tree(page), wrapper[2], False)
+    bounded = any(article for article, _ in lines)
+    return "\n".join(line for article, line in lines if article >= bounded)
+
+
+@lru_cache(64)
+def _parsed(wrapper: str) -> list:
+    return json.loads(wrapper)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row (host, wrapper) per host of ``pages`` (host, html), the wrapper as JSON.
 
-    Only distinct structures are aligned. They are merged in two steps, first
-    within parts of a host, so that a host with most pages is spread over tasks.
+    Structures are merged in two steps, first within parts of a host. Each task
+    reads its rows in order and holds one wrapper at a time.
     """
 
     @F.pandas_udf("string")
     def read(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: json.dumps(structure(t)))
 
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        found = None
-        for text in sorted(rows["wrapper"]):
-            found = json.loads(text) if found is None else align(found, json.loads(text))
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(found)]})
-
-    shapes = pages.select("host", read("html").alias("wrapper")).distinct()
-    part = F.pmod(F.xxhash64("wrapper"), F.lit(64))
-    some = shapes.groupBy("host", part.alias("part")).applyInPandas(merge, "host string, wrapper string")
-    return some.groupBy("host").applyInPandas(merge, "host string, wrapper string")
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, found = None, None
+        for batch in batches:
+            done = []
+            for host, part, text in zip(batch["host"], batch["part"], batch["wrapper"], strict=True):
+                if found is not None and key == (host, part):
+                    found = align(found, json.loads(text))
+                    continue
+                if found is not None:
+                    done.append((key[0], json.dumps(found)))
+                key, found = (host, part), json.loads(text)
+            yield pd.DataFrame(done, columns=["host", "wrapper"])
+        if found is not None:
+            yield pd.DataFrame([(key[0], json.dumps(found))], columns=["host", "wrapper"])
+
+    found = pages.select("host", read("html").alias("wrapper"))
+    for part in (F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)), F.lit(0).cast("long")):
+        rows = found.select("host", part.alias("part"), "wrapper").repartition("host", "part")
+        found = rows.sortWithinPartitions("host", "part", "wrapper").mapInPandas(merge, "host string, wrapper string")
+    return found
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Per row ``id_col``, ``url_col``, text (the article's main text) and n_chars.
 
     Character references are decoded, white space within a block becomes one
-    blank, and blocks stand on lines of their own. A null or empty page, and
+    blank, and blocks stand on lines of their own. Text that all pages of a host
+    repeat at one place, if they are two or more, is left out. A null or empty page, and
     one without article text, gives an empty text. Pages without a host share a
     wrapper. Repeated rows are extracted each; other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
 
-    @F.pandas_udf("array<string>")
-    def slots(wrappers: pd.Series) -> pd.Series:
-        return wrappers.map(lambda w: article_slots(json.loads(w)))
-
     @F.pandas_udf("string")
     def read(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([read_slots(t, frozenset(s)) for t, s in zip(texts, found, strict=True)], dtype=object)
+        return pd.Series([read_page(t, _parsed(w)) for t, w in zip(texts, found, strict=True)], dtype=object)
 
-    wrappers = infer_wrappers(rows).select("host", slots("wrapper").alias("slots"))
-    texts = rows.join(wrappers, "host").select("id", "url", read("html", "slots").alias("text"))
+    texts = rows.join(infer_wrappers(rows), "host").select("id", "url", read("html", "wrapper").alias("text"))
     return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.char_length("text").cast("long").alias("n_chars"))
