@@ -52,17 +52,19 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
     return out
 
 
-def _rare(seeds: DataFrame, hits: DataFrame, items: DataFrame) -> DataFrame:
+def _rare(seeds: DataFrame, hits: DataFrame, items: DataFrame, least: float) -> DataFrame:
     """The seeds of each item without those that the documents hold most often.
 
-    A copy that scores 0.6 has changed at most 27 of 100 words. Each change
-    breaks three trigrams at most, so a fifth of the seeds, less three, can go
-    and a rarer one still remains.
+    A changed word costs 1.5 words of the score and breaks three seeds at most.
+    So many of an item's distinct seeds can be missing from a copy that scores
+    ``least``; of the others, all but one can go and a rarer one still remains.
     """
     often = hits.groupBy("h").agg(F.count("*").alias("times"))
     order = Window.partitionBy("item").orderBy(F.desc("times"), "h")
-    ranked = seeds.join(often, "h").join(items.select("item", "n"), "item").withColumn("rank", F.row_number().over(order))
-    return ranked.where("rank > n / 5 - 3").select("h", "item")
+    broken = 3 * F.floor((1 - least) * F.col("n") / 1.5 + 1e-9)
+    spare = seeds.groupBy("item").agg(F.count("*").alias("seeds")).join(items, "item").select("item", (F.col("seeds") - broken - 1).alias("spare"))
+    ranked = seeds.join(often, "h").join(spare, "item").withColumn("rank", F.row_number().over(order))
+    return ranked.where("rank > spare").select("h", "item")
 
 
 def align(one: np.ndarray, two: np.ndarray, match: float = 1.0, other: float = -0.5, gap: float = -0.5) -> float:
@@ -124,7 +126,7 @@ def find_leaks(
     passages = stored(texts.mapInArrow(hit, f"id {kind}, seeds array<long>, passage binary").withColumn("at", F.monotonically_increasing_id()))
     # passages are wide, so only their numbers meet the seeds
     hits = passages.select("at", F.explode("seeds").alias("h"))
-    pairs = hits.join(_rare(seeds, hits, distinct), "h").select("at", "item").distinct()
+    pairs = hits.join(_rare(seeds, hits, distinct, least), "h").select("at", "item").distinct()
     pairs = pairs.join(passages, "at").join(distinct, "item").select("id", "passage", "item", "body")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
