@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import decontamination, ngram_join, queries, secret_scan, tokenizing, toxicity
+from airshed.llm.storage import stored
 from airshed.sources.workspace import run_dir, table_path
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number each, since ids can be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain does not reject."""
     scored = toxicity.score_toxicity(docs, queries.toxic_chain(spark, sf_dir), into="_toxicity")
@@ -21,16 +27,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    kept = ngram_join.ngram_join(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near duplicates, that with the smallest id; missing ids come last."""
+    rows = _numbered(docs)
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row").alias("key"), "text")
+    kept = ngram_join.ngram_join(keyed, "key").where("key._row = component_id._row").select("key._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, nor an edited copy of one."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    leaks = decontamination.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    rows = _numbered(docs)
+    leaks = decontamination.find_leaks(rows, items, "_row").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").drop("_row")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
