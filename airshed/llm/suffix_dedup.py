@@ -198,12 +198,12 @@ def _repeated_anchors(texts: DataFrame) -> np.ndarray:
 
 
 def _stretches(texts: DataFrame) -> DataFrame:
-    """Runs of windows whose anchor is repeated: h, doc, first window, windows, bytes."""
+    """Runs of windows whose anchor is repeated: h, doc, version, first window, windows, bytes."""
     bitmap = _repeated_anchors(texts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            ids, versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "version"))
             for row, data, offsets in _pieces(batch.column("text")):
                 anchor, text, first, n = anchored_runs(data, offsets)
                 place = anchor.view(np.int64) % BITS
@@ -213,17 +213,17 @@ def _stretches(texts: DataFrame) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(size)])
                 taken = data[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)]
                 bodies = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(taken.tobytes())])
-                columns = [anchor.view(np.int64), ids[row + text], first - offsets[text], n]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), bodies], ["h", "doc", "first", "n", "body"])
+                columns = [anchor.view(np.int64), ids[row + text], versions[row + text], first - offsets[text], n]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), bodies], ["h", "doc", "version", "first", "n", "body"])
 
-    return texts.mapInArrow(cut, "h long, doc long, first long, n long, body binary")
+    return texts.mapInArrow(cut, "h long, doc long, version long, first long, n long, body binary")
 
 
 def _removed(stretches: DataFrame, shard: int) -> DataFrame:
-    """Byte ranges (doc, low, high) covered by windows that an earlier document holds."""
+    """Byte ranges (doc, version, low, high) covered by windows that an earlier document holds."""
 
     def solve(table: pa.Table, earlier: Earlier, more: bool = False) -> pa.RecordBatch:
-        h, doc, first, n = (table.column(c).to_numpy() for c in ("h", "doc", "first", "n"))
+        h, doc, version, first, n = (table.column(c).to_numpy() for c in ("h", "doc", "version", "first", "n"))
         body = table.column("body").combine_chunks()
         # rows come by id, so the first of equal stretches makes the later ones go whole
         code = body.dictionary_encode().indices.to_numpy()
@@ -233,10 +233,10 @@ def _removed(stretches: DataFrame, shard: int) -> DataFrame:
         bodies = np.bincount(np.unique(h[lead], return_inverse=True)[1])
         alone = np.repeat(bodies, np.diff(np.concatenate([np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]])), [len(h)]]))) == 1
         rest = np.flatnonzero(~later & (~alone | (h == h[-1]) | (h == (earlier.anchor if earlier.anchor is not None else h[-1]))))
-        whole = [doc[later], first[later], first[later] + n[later] + SPAN - 1]
+        whole = [doc[later], version[later], first[later], first[later] + n[later] + SPAN - 1]
         if not len(rest):
-            return pa.RecordBatch.from_arrays([*map(pa.array, whole)], ["doc", "low", "high"])
-        h, doc, first, n = h[rest], doc[rest], first[rest], n[rest]
+            return pa.RecordBatch.from_arrays([*map(pa.array, whole)], ["doc", "version", "low", "high"])
+        h, doc, version, first, n = h[rest], doc[rest], version[rest], first[rest], n[rest]
         data, offsets = buffers(body.take(pa.array(rest)))
         row = np.repeat(np.arange(len(n)), n)
         inner = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
@@ -253,8 +253,8 @@ def _removed(stretches: DataFrame, shard: int) -> DataFrame:
         new = np.concatenate([np.ones(min(1, len(at)), bool), (np.diff(place[at]) != 1) | (np.diff(row[at]) != 0)])
         low = at[new]
         high = at[np.concatenate([new[1:], np.ones(min(1, len(at)), bool)])]
-        part = owner[low], place[low], place[high] + SPAN
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(whole, part, strict=True)], ["doc", "low", "high"])
+        part = owner[low], version[row[low]], place[low], place[high] + SPAN
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(whole, part, strict=True)], ["doc", "version", "low", "high"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier, held, size, step = Earlier(), [], 0, max(1, shard // 512)
@@ -275,7 +275,7 @@ def _removed(stretches: DataFrame, shard: int) -> DataFrame:
         if sum(b.num_rows for b in held):
             yield solve(pa.Table.from_batches(held), earlier)
 
-    return stretches.repartition("h").sortWithinPartitions("h", "doc").mapInArrow(run, "doc long, low long, high long")
+    return stretches.repartition("h").sortWithinPartitions("h", "doc").mapInArrow(run, "doc long, version long, low long, high long")
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard: int = SHARD) -> DataFrame:
@@ -289,14 +289,16 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Other columns of ``docs`` are ignored. ``shard`` is the number of bytes
     whose suffixes are sorted together; it does not change the result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    # an id may have several texts, so id and version name one together
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
     # a later copy of a whole text goes whole; only what is left needs a closer look
-    digests = texts.where("id is not null").select("id", F.sha2("text", 256).alias("digest"))
+    digests = texts.where("id is not null").select("id", "version", F.sha2("text", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    store = checkpointed(digests.join(first, "digest").where("id > least").select("id").distinct())
-    fresh = texts.join(store, "id", "left_anti").where("id is not null")
-    ranges = _removed(_stretches(fresh), shard).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    rows = texts.join(store.withColumn("copy", F.lit(True)), "id", "left").join(ranges.withColumnRenamed("doc", "id"), "id", "left")
+    store = checkpointed(digests.join(first, "digest").where("id > least").select("id", "version").distinct())
+    fresh = texts.join(store, ["id", "version"], "left_anti").where("id is not null")
+    ranges = _removed(_stretches(fresh), shard).groupBy(F.col("doc").alias("id"), "version").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    rows = texts.join(store.withColumn("copy", F.lit(True)), ["id", "version"], "left").join(ranges, ["id", "version"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
