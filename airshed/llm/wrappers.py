@@ -34,19 +34,32 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements and names of elements that hold no article text.
 ASIDE = frozenset("aside button dialog footer form head header menu nav select title".split())
 _ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|"
-    r"related|replies|search|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|"
+    r"related|replies|search|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)",
     re.I,
 )
 ARTICLE = frozenset(("article", "main"))
+#: Elements that hold the article whatever their names say.
+HOLDERS = ARTICLE | {"html", "body"}
 TEXT = "#"
 #: Groups in which the pages of one host are aligned first, so that a host with most pages is spread over tasks.
 PARTS = 256
 
 
+def _length(node: list) -> int:
+    """Characters of text in an element, without menus and the like."""
+    return sum(len(p[2]) if p[0] == TEXT else _length(p) for p in node[2] if p[0][0] != "!")
+
+
 def _tree(page: str) -> list:
-    """The block elements of a page as [element, "1", parts], with each block of text as [TEXT, "1", text]."""
+    """The block elements of a page as [element, "1", parts], with each block of text as [TEXT, "1", text].
+
+    Menus and the like have a "!" before their name. Names do not make an
+    element one if it contains the page's article: an article or main element
+    with more text than the page has outside such elements.
+    """
     root = ["page", "1", []]
+    within: list[tuple[list, list]] = []
     path, block, at = [root], [], 0
 
     def end_block() -> None:
@@ -70,13 +83,22 @@ def _tree(page: str) -> list:
             continue
         if path[-1][0].lstrip("!") == "p" or path[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             path.pop()
-        names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4])) if m[4] else ""
-        node = ["!" + tag if tag in ASIDE or names and _ASIDE_NAME.search(names) else tag, "1", []]
+        names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4])).split() if m[4] and tag not in HOLDERS else ()
+        node = ["!" + tag if tag in ASIDE or any(map(_ASIDE_NAME.fullmatch, names)) else tag, "1", []]
+        if tag in ARTICLE:
+            named = [n for n in path if n[0][0] == "!"]
+            if named and all(n[0][1:] not in ASIDE for n in named):
+                within.append((node, named))
         path[-1][2].append(node)
         if tag not in VOID:
             path.append(node)
     block.append(page[at:])
     end_block()
+    if within:
+        article, named = max(within, key=lambda w: _length(w[0]))
+        if _length(article) > _length(root):
+            for node in named:
+                node[0] = node[0][1:]
     return root
 
 
