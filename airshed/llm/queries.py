@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from airshed.llm import fingerprints as fp
 from airshed.llm import secret_scan, tokenizing, toxicity
 from airshed.llm.decontamination import find_leaks
+from airshed.llm.hard_negatives import hard_negatives
+from airshed.llm.importance import resample
 from airshed.llm.license_scan import scan_licenses
 from airshed.llm.ngram_join import ngram_join
 from airshed.llm.sharding import assign_shards
 from airshed.llm.suffix_dedup import drop_repeats
+from airshed.llm.url_filter import judge_pages
 from airshed.llm.wrappers import extract_text
 from airshed.sources.workspace import checkpointed, run_dir, table_path
 
 #: Categories in the order in which the toxicity chain predicts them.
 CATEGORIES = ("low_quality", "toxic")
+#: Hosts, beginnings of paths, and what to do with their pages.
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -113,3 +118,18 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxic_chain(spark, sf_dir))
     p = [F.get("toxicity", i).alias(f"p_{c}") for i, c in enumerate(CATEGORIES)]
     return scored.select("doc_id", *p, (F.get("toxicity", len(CATEGORIES) - 1) >= 0.5).alias("toxic"))
+
+
+def vector_negatives(vectors: DataFrame) -> DataFrame:
+    """For every fiftieth vector and each of its five positives, up to three hard negatives."""
+    return hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its importance for the benchmark's distribution, and the rank of those drawn."""
+    return resample(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def page_verdicts(pages: DataFrame) -> DataFrame:
+    """Per web page whether its address is allowed or blocked, by ``URL_RULES`` or by its host's links."""
+    return judge_pages(pages, pages.sparkSession.createDataFrame(URL_RULES, "host string, path string, verdict string"))
