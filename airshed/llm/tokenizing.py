@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 from array import array
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,14 +19,43 @@ from pyspark.sql import functions as F
 
 #: Characters up to which a text is encoded at once.
 LEAF = 1 << 15
-#: Words whose tokens a Python process remembers; a matter of speed and memory only.
-REMEMBERED = 1 << 20
+#: Words whose tokens a Python process remembers, and the longest of them; a matter of speed and memory only.
+REMEMBERED, LONGEST_WORD = 1 << 19, 64
 #: Characters on either side of a join in the first window.
 WINDOW = 128
+#: Pieces of a long text that are encoded in parallel, to bound a task's memory.
+TOGETHER = 8
+
+
+class WordTokens(dict):
+    """The packed token ids of words, worked out when a word is first looked up.
+
+    A word of ASCII letters, with or without one mark behind it, goes straight
+    to the model: these tokenizers lower-case it and part it from the mark.
+    """
+
+    def __init__(self, tokenizer) -> None:
+        super().__init__({"": b""})
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.isascii() and (word.isalpha() or (len(word) > 1 and word[:-1].isalpha() and word[-1] in ".,:;!?"))
+        if letters and word.isalpha():
+            found = array("I", [t.id for t in self._model.tokenize(word.lower())]).tobytes()
+        elif letters:
+            found = self[word[:-1]] + self[word[-1]]
+        else:
+            found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) > REMEMBERED:
+            self.clear()
+            self[""] = b""
+        if len(word) <= LONGEST_WORD:
+            self[word] = found
+        return found
 
 
 class WordEncoder:
-    """A tokenizer that remembers the tokens of every word it has met.
+    """A tokenizer that remembers the tokens of words it has met.
 
     White space ends a token for the tokenizers meant here, so a text's tokens
     are those of its words in order. Words stand between blanks or line feeds.
@@ -39,43 +67,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._ids: dict[str, bytes] = {"": b""}
-        self._spans: dict[str, bytes] = {"": b""}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The packed token ids of each text."""
-        split = [_words(t) for t in texts]
-        new = _new(self._ids, split)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._ids[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
-
-    def spans(self, texts: list[str], shifts: list[int]) -> list[np.ndarray]:
-        """Per text an array of (id, start, end), starts and ends moved by the text's shift."""
-        split = [_words(t) for t in texts]
-        new = _new(self._spans, split)
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self._spans[word] = array("I", chain.from_iterable((i, a, b) for i, (a, b) in zip(found.ids, found.offsets, strict=True))).tobytes()
-        out = []
-        for words, shift in zip(split, shifts, strict=True):
-            packed = [self._spans[w] for w in words]
-            tokens = np.frombuffer(b"".join(packed), np.uint32).reshape(-1, 3).astype(np.int64)
-            starts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])]) + shift
-            tokens[:, 1:] += np.repeat(starts, [len(p) // 12 for p in packed])[:, None]
-            out.append(tokens)
-        return out
+        self._words = WordTokens(self.tokenizer)
 
+    def ids(self, text: str) -> bytes:
+        """The packed token ids of a text."""
+        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
-def _words(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
+    def spans(self, text: str, parts: list[tuple[int, int]]) -> list[np.ndarray]:
+        """The tokens of each part of a text as rows of (id, start, end), places counted in the whole text.
 
-
-def _new(known: dict[str, bytes], split: list[list[str]]) -> list[str]:
-    """The words that are not known yet; beyond ``REMEMBERED`` words the memory starts afresh."""
-    if len(known) > REMEMBERED:
-        known.clear()
-        known[""] = b""
-    return sorted(set(chain.from_iterable(split)) - known.keys())
+        The tokenizer works on ``TOGETHER`` parts in parallel.
+        """
+        out = []
+        for i in range(0, len(parts), TOGETHER):
+            some = parts[i : i + TOGETHER]
+            for (low, _), found in zip(some, self.tokenizer.encode_batch([text[a:b] for a, b in some], add_special_tokens=False), strict=True):
+                tokens = np.array([found.ids, *zip(*found.offsets, strict=True)] if found.ids else [[]] * 3, np.int32).T
+                out.append(tokens + np.array([0, low, low], np.int32))
+        return out
 
 
 @cache
@@ -94,7 +103,7 @@ def join(text: str, left: np.ndarray, right: np.ndarray, low: int, cut: int, hig
     """Tokens of text[low:high] from those of text[low:cut] and text[cut:high]."""
     while True:
         a, b = max(low, cut - window), min(high, cut + window)
-        middle = encoder.spans([text[a:b]], [a])[0]
+        middle = encoder.spans(text, [(a, b)])[0]
         # the outer quarter of a window may differ because its own edge cuts words
         near = window // 4
         start, end = low, high
@@ -116,25 +125,16 @@ def encode_long(text: str, encoder: WordEncoder, leaf: int = LEAF, window: int =
     while len(text) > leaf * pieces:
         pieces *= 2
     cuts = [len(text) * i // pieces for i in range(pieces + 1)]
-    parts = encoder.spans([text[a:b] for a, b in zip(cuts, cuts[1:], strict=False)], cuts[:-1])
+    parts = encoder.spans(text, list(zip(cuts, cuts[1:], strict=False)))
     while len(parts) > 1:
         parts = [join(text, parts[i], parts[i + 1], cuts[i], cuts[i + 1], cuts[i + 2], encoder, window) for i in range(0, len(parts), 2)]
         cuts = cuts[::2]
     return parts[0][:, 0]
 
 
-def _packed(texts: list[str], encoder: WordEncoder) -> list[bytes]:
-    """Token ids of each text as little-endian unsigned 32-bit integers."""
-    short = iter(encoder.ids([t for t in texts if len(t) <= LEAF]))
-    return [next(short) if len(t) <= LEAF else encode_long(t, encoder).astype("<u4").tobytes() for t in texts]
-
-
-def _unpacked(tokens: list[bytes], encoder: WordEncoder) -> list[str]:
-    return [encoder.tokenizer.decode(np.frombuffer(t, "<u4").tolist(), skip_special_tokens=False) for t in tokens]
-
-
-#: Texts handed to the tokenizer together, to bound a task's memory.
-_TOGETHER = 256
+def _packed(text: str, encoder: WordEncoder) -> bytes:
+    """Token ids of a text as little-endian unsigned 32-bit integers."""
+    return encoder.ids(text) if len(text) <= LEAF else encode_long(text, encoder).astype("<u4").tobytes()
 
 
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", into: str = "token_ids") -> DataFrame:
@@ -147,8 +147,7 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", into: str =
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
         found = load_encoder(tokenizer)
-        texts = texts.fillna("").tolist()
-        return pd.Series([p for i in range(0, len(texts), _TOGETHER) for p in _packed(texts[i : i + _TOGETHER], found)], dtype=object)
+        return pd.Series([_packed(t or "", found) for t in texts], dtype=object)
 
     return docs.withColumn(into, ids(F.col(text_col)))
 
@@ -159,8 +158,7 @@ def decode(tokens: DataFrame, tokenizer: str, ids_col: str = "token_ids", into:
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
         found = load_encoder(tokenizer)
-        packed = [t or b"" for t in ids]
-        return pd.Series([t for i in range(0, len(packed), _TOGETHER) for t in _unpacked(packed[i : i + _TOGETHER], found)], dtype=object)
+        return pd.Series([found.tokenizer.decode(np.frombuffer(t or b"", "<u4").tolist(), skip_special_tokens=False) for t in ids], dtype=object)
 
     return tokens.withColumn(into, text(F.col(ids_col)))
 
