@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import aqi_category, first_present
-from airshed.functions.exact import SCALED, exact_mean, exact_sum, finish_mean, rounded_mean
+from airshed.functions.exact import SCALED, exact_mean, exact_sum, finish_mean, non_finite, rounded_mean
 from airshed.schemas import INDICES, MEASURES, POLLUTANTS
 
 Keys = Sequence[str]
 
+#: Daily values below this are averaged exactly, as whole tenths.
+TENTHS = 1e15
+
 _X = "__exact"  # suffix of a measure's exact mean in millionths
 
 
@@ -142,23 +145,25 @@ def with_rolling_mean(
     ``frame="rows"`` takes this row and the n-1 before it whatever their dates;
     ``"days"`` takes the rows dated within n-1 days before. NULLs hold a slot
     but are not averaged. Values are summed as integer tenths, so the half-away
-    rounding of the mean is exact; NaN or infinity in the frame propagates.
-    Each frame aggregate is computed once.
+    rounding of the mean is exact. A frame that holds NaN, an infinity or a
+    value too large for tenths takes the double mean. Each frame aggregate is
+    computed once.
     """
     w = _rolling_window(keys, frame, n)
     v = F.col(col)
-    finite = ~(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
+    small = F.abs(v) < TENTHS
     framed = daily.withColumns(
         {
-            "_s": F.sum(F.when(finite, F.round(v * 10).cast("long"))).over(w),
-            "_c": F.count(F.when(finite, v)).over(w),
+            "_s": F.sum(F.when(small, F.round(v * 10).cast("long"))).over(w),
+            "_c": F.count(F.when(small, v)).over(w),
+            "_n": F.count(v).over(w),
             "_p": F.avg(v).over(w),
         }
     )
     s, c, plain = F.col("_s"), F.col("_c"), F.col("_p")
     exact = F.signum(s) * F.floor((F.abs(s) * 2 + c) / (c * 2)) / F.lit(10.0)
-    value = F.when(F.isnan(plain) | (F.abs(plain) == F.lit(float("inf"))), plain).otherwise(exact)
-    return framed.withColumn(out, value).drop("_s", "_c", "_p")
+    value = F.when(c == F.col("_n"), exact).when(non_finite(plain), plain).otherwise(F.round(plain, 1))
+    return framed.withColumn(out, value).drop("_s", "_c", "_n", "_p")
 
 
 def mart_daily_aqi(

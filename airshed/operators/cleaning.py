@@ -20,6 +20,10 @@ from airshed.functions import (
 )
 from airshed.schemas import INDICES, MEASURES, POLLUTANTS
 
+#: The columns that tell series of readings apart.
+SENSOR = ("station_id", "sensor_id")
+
+
 class GateError(ValueError):
     """A validation gate rejected a batch; nothing was written."""
 
@@ -28,7 +32,7 @@ def stamp_ingested(df: DataFrame, now: dt.datetime | None = None, col: str = "in
     value = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     return df.withColumn(col, value)
 
-def project_hourly(df: DataFrame, keys: tuple[str, ...] = ("station_id", "sensor_id")) -> DataFrame:
+def project_hourly(df: DataFrame, keys: tuple[str, ...] = SENSOR) -> DataFrame:
     """Keep the reading columns, ``observed_at`` renamed to ``timestamp``."""
     present = [k for k in keys if k in df.columns]
     return df.select(
@@ -55,7 +59,7 @@ def filter_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull())
 
 def hourly_to_silver(
-    bronze: DataFrame, now: dt.datetime | None = None, keys: tuple[str, ...] = ("station_id", "sensor_id")
+    bronze: DataFrame, now: dt.datetime | None = None, keys: tuple[str, ...] = SENSOR
 ) -> DataFrame:
     """Silver readings: reading columns, indices as doubles, day and hour, load time.
 
@@ -119,9 +123,9 @@ def stage_hourly(silver: DataFrame) -> DataFrame:
     cols = [c for c in silver.columns if c != "timestamp"]
     df = silver.where(F.col("timestamp").isNotNull())
     return df.select(
-        *[c for c in ("station_id", "sensor_id") if c in cols],
+        *[c for c in SENSOR if c in cols],
         parse_observed_at("timestamp").alias("observed_at"),
-        *[c for c in cols if c not in ("station_id", "sensor_id")],
+        *[c for c in cols if c not in SENSOR],
     )
 
 def invalid_reading_times(silver: DataFrame) -> DataFrame:
@@ -136,9 +140,9 @@ def stage_hourly_lenient(silver: DataFrame) -> DataFrame:
         F.col("observed_at").isNotNull()
     )
     return df.select(
-        *[c for c in ("station_id", "sensor_id") if c in cols],
+        *[c for c in SENSOR if c in cols],
         "observed_at",
-        *[c for c in cols if c not in ("station_id", "sensor_id")],
+        *[c for c in cols if c not in SENSOR],
     )
 
 def stage_historical(silver: DataFrame, keys: tuple[str, ...] = ("station_id",)) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,23 +44,25 @@ def check_pollutants_non_negative(spark: SparkSession, root: str) -> DataFrame:
     return q.check_non_negative(inputs.daily_pollutants(spark, root), POLLUTANTS)
 
 
-# The ten checks, in report order.
-TEN_CHECKS = (
-    q.not_null("stg_hourly", "observed_at"),
-    q.not_null("stg_historical", "observed_at"),
-    q.not_null("mart_daily_aqi", "observed_at"),
-    q.not_null("mart_daily_aqi", "us_aqi"),
-    q.unique("mart_daily_aqi", MART_KEY),
-    q.accepted_values("mart_daily_aqi", "aqi_category"),
-    q.aqi_range("mart_daily_aqi", "us_aqi"),
-    q.not_null("mart_pollutants", "observed_at"),
-    q.unique("mart_pollutants", MART_KEY),
-    q.non_negative("mart_pollutants", POLLUTANTS),
-)
+def ten_checks(keys: Sequence[str] = inputs.STATION) -> tuple[q.Check, ...]:
+    """The ten checks, in report order, for marts of one row per series ``keys`` and day."""
+    day = (*keys, "observed_at")
+    return (
+        q.not_null("stg_hourly", "observed_at"),
+        q.not_null("stg_historical", "observed_at"),
+        q.not_null("mart_daily_aqi", "observed_at"),
+        q.not_null("mart_daily_aqi", "us_aqi"),
+        q.unique("mart_daily_aqi", day),
+        q.accepted_values("mart_daily_aqi", "aqi_category"),
+        q.aqi_range("mart_daily_aqi", "us_aqi"),
+        q.not_null("mart_pollutants", "observed_at"),
+        q.unique("mart_pollutants", day),
+        q.non_negative("mart_pollutants", POLLUTANTS),
+    )
 
 
 def quality_report_of(stg_hourly: DataFrame, stg_historical: DataFrame, mart_daily_aqi: DataFrame,
-                      mart_pollutants: DataFrame) -> DataFrame:
+                      mart_pollutants: DataFrame, keys: Sequence[str] = inputs.STATION) -> DataFrame:
     """The ten checks over the given staging frames and marts."""
     tables = {
         "stg_hourly": stg_hourly,
@@ -66,7 +70,7 @@ def quality_report_of(stg_hourly: DataFrame, stg_historical: DataFrame, mart_dai
         "mart_daily_aqi": mart_daily_aqi,
         "mart_pollutants": mart_pollutants,
     }
-    return q.quality_report(tables, TEN_CHECKS)
+    return q.quality_report(tables, ten_checks(keys))
 
 
 def run_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -406,30 +406,100 @@ def _report_row(table: str, check: str, column: str, failures: str, source: str)
     )
 
 
-_KEY = "station_id,observed_at"
-_REPORT_ROWS = [
-    _report_row("stg_hourly", "not_null", "observed_at", "count(*) FILTER (WHERE observed_at IS NULL)", "staged_hourly"),
-    _report_row("stg_historical", "not_null", "observed_at", "count(*) FILTER (WHERE observed_at IS NULL)", "staged_history"),
-    _report_row("mart_daily_aqi", "not_null", "observed_at", "count(*) FILTER (WHERE observed_at IS NULL)", "mart_daily_aqi"),
-    _report_row("mart_daily_aqi", "not_null", "us_aqi", "count(*) FILTER (WHERE us_aqi IS NULL)", "mart_daily_aqi"),
-    _report_row("mart_daily_aqi", "unique", _KEY, "count(*)",
-                "(SELECT 1 FROM mart_daily_aqi WHERE observed_at IS NOT NULL GROUP BY station_id, observed_at HAVING count(*) > 1)"),
-    _report_row("mart_daily_aqi", "accepted_values", "aqi_category", "count(DISTINCT aqi_category)",
-                f"mart_daily_aqi WHERE aqi_category IS NOT NULL AND aqi_category NOT IN {_ACCEPTED}"),
-    _report_row("mart_daily_aqi", "aqi_range", "us_aqi",
-                "count(*) FILTER (WHERE us_aqi IS NOT NULL AND NOT (us_aqi BETWEEN 0 AND 500))", "mart_daily_aqi"),
-    _report_row("mart_pollutants", "not_null", "observed_at", "count(*) FILTER (WHERE observed_at IS NULL)", "mart_pollutants"),
-    _report_row("mart_pollutants", "unique", _KEY, "count(*)",
-                "(SELECT 1 FROM mart_pollutants WHERE observed_at IS NOT NULL GROUP BY station_id, observed_at HAVING count(*) > 1)"),
-    _report_row("mart_pollutants", "non_negative", ",".join(POLLUTANTS),
-                f"count(*) FILTER (WHERE least({_POLL}) < 0)", "mart_pollutants"),
-]
-
-RUN_QUALITY_REPORT_SQL = (
-    f"{_BOTH},\nreport AS (\n"
-    + "\nUNION ALL\n".join(_REPORT_ROWS)
-    + "\n)\nSELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM report"
+def _report(ctes: str, keys: tuple[str, ...]) -> str:
+    """The ten checks over the CTEs of staging and both marts, whose rows ``keys`` identify."""
+    day = ", ".join(keys)
+    repeated = "(SELECT 1 FROM {} WHERE observed_at IS NOT NULL GROUP BY " + day + " HAVING count(*) > 1)"
+    missing = "count(*) FILTER (WHERE observed_at IS NULL)"
+    rows = [
+        _report_row("stg_hourly", "not_null", "observed_at", missing, "staged_hourly"),
+        _report_row("stg_historical", "not_null", "observed_at", missing, "staged_history"),
+        _report_row("mart_daily_aqi", "not_null", "observed_at", missing, "mart_daily_aqi"),
+        _report_row("mart_daily_aqi", "not_null", "us_aqi", "count(*) FILTER (WHERE us_aqi IS NULL)", "mart_daily_aqi"),
+        _report_row("mart_daily_aqi", "unique", ",".join(keys), "count(*)", repeated.format("mart_daily_aqi")),
+        _report_row("mart_daily_aqi", "accepted_values", "aqi_category", "count(DISTINCT aqi_category)",
+                    f"mart_daily_aqi WHERE aqi_category IS NOT NULL AND aqi_category NOT IN {_ACCEPTED}"),
+        _report_row("mart_daily_aqi", "aqi_range", "us_aqi",
+                    "count(*) FILTER (WHERE us_aqi IS NOT NULL AND NOT (us_aqi BETWEEN 0 AND 500))", "mart_daily_aqi"),
+        _report_row("mart_pollutants", "not_null", "observed_at", missing, "mart_pollutants"),
+        _report_row("mart_pollutants", "unique", ",".join(keys), "count(*)", repeated.format("mart_pollutants")),
+        _report_row("mart_pollutants", "non_negative", ",".join(POLLUTANTS),
+                    f"count(*) FILTER (WHERE least({_POLL}) < 0)", "mart_pollutants"),
+    ]
+    union = "\nUNION ALL\n".join(rows)
+    return f"{ctes},\nreport AS (\n{union}\n)\nSELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM report"
+
+
+RUN_QUALITY_REPORT_SQL = _report(_BOTH, ("station_id", "observed_at"))
+SINGLE_LOCATION_REPORT_SQL = _report(f"{BASE},{_daily_aqi_ctes(False, 'rows')},{_pollutant_ctes(False)}", ("observed_at",))
+
+DASHBOARD_SQL = f"""{_BOTH},
+aqi AS (
+  SELECT station_id, CAST(date_trunc('month', observed_at) AS DATE) AS month, count(*) AS days, avg(us_aqi) AS mean_us_aqi,
+         count(*) FILTER (WHERE us_aqi > 100) AS unhealthy_days
+  FROM mart_daily_aqi GROUP BY ALL
+),
+pm AS (
+  SELECT station_id, CAST(date_trunc('month', observed_at) AS DATE) AS month, avg(pm2_5) AS mean_pm2_5, avg(pm10) AS mean_pm10,
+         count(DISTINCT observed_at) FILTER (WHERE pm2_5 > 15) AS pm2_5_days_above,
+         count(DISTINCT observed_at) FILTER (WHERE pm10 > 45) AS pm10_days_above
+  FROM mart_pollutants GROUP BY ALL
+)
+SELECT station_id, month, coalesce(days, 0) AS days, mean_us_aqi, coalesce(unhealthy_days, 0) AS unhealthy_days,
+       mean_pm2_5, mean_pm10, coalesce(pm2_5_days_above, 0) AS pm2_5_days_above, coalesce(pm10_days_above, 0) AS pm10_days_above
+FROM aqi FULL JOIN pm USING (station_id, month)"""
+
+NOWCAST_SQL = f"""{BASE},
+hourly AS (
+  SELECT station_id, date_trunc('hour', observed_at) AS h, avg(pm2_5) AS c
+  FROM staged_hourly WHERE pm2_5 >= 0 AND NOT isnan(pm2_5) GROUP BY ALL
+),
+slots AS (SELECT DISTINCT station_id, h + to_hours(CAST(i AS INTEGER)) AS h FROM hourly, range(3) t(i)),
+near AS (
+  SELECT s.station_id, s.h, date_diff('hour', x.h, s.h) AS i, x.c
+  FROM slots s JOIN hourly x ON s.station_id = x.station_id AND x.h BETWEEN s.h - INTERVAL 11 HOUR AND s.h
+),
+weights AS (
+  SELECT station_id, h, CASE WHEN max(c) = 0 THEN 1 ELSE greatest(min(c) / max(c), 0.5) END AS w
+  FROM near GROUP BY ALL HAVING count(*) FILTER (WHERE i <= 2) >= 2
+),
+cast_ AS (SELECT station_id, h, sum(pow(w, i) * c) / sum(pow(w, i)) AS nowcast FROM near JOIN weights USING (station_id, h) GROUP BY ALL),
+cut AS (SELECT *, floor(nowcast * 10 + 1e-6) / 10 AS x FROM cast_)
+SELECT station_id, h AS observed_hour, nowcast,
+       CAST(round(CASE WHEN x <= 9.0 THEN x * 50 / 9.0
+                       WHEN x <= 35.4 THEN 51 + (x - 9.1) * 49 / 26.3
+                       WHEN x <= 55.4 THEN 101 + (x - 35.5) * 49 / 19.9
+                       WHEN x <= 125.4 THEN 151 + (x - 55.5) * 49 / 69.9
+                       WHEN x <= 225.4 THEN 201 + (x - 125.5) * 99 / 99.9
+                       WHEN x <= 325.4 THEN 301 + (x - 225.5) * 199 / 99.9
+                       ELSE 500 END) AS INTEGER) AS us_aqi
+FROM cut"""
+
+UNHEALTHY_EPISODES_SQL = f"""{BASE},
+alarms AS (SELECT station_id, observed_at, us_aqi FROM staged_hourly WHERE us_aqi > 150 AND us_aqi <= 500),
+marked AS (
+  SELECT *, CASE WHEN observed_at <= lag(observed_at) OVER w + INTERVAL 2 HOUR THEN 0 ELSE 1 END AS new
+  FROM alarms WINDOW w AS (PARTITION BY station_id ORDER BY observed_at)
+),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY station_id ORDER BY observed_at ROWS UNBOUNDED PRECEDING) AS episode FROM marked)
+SELECT station_id, min(observed_at) AS started_at, max(observed_at) AS ended_at, count(*) AS readings, max(us_aqi) AS peak_us_aqi
+FROM numbered GROUP BY station_id, episode"""
+
+BACKFILL_SQL = f"""
+WITH records AS (
+  SELECT station_id, body ->> '$.current.time' AS timestamp, response_id, requested_at,
+         {", ".join(f"TRY_CAST(body ->> '$.current.{c}' AS DOUBLE) AS {c}" for c in POLLUTANTS + INDICES)}
+  FROM api_responses
+  WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.current') = 'OBJECT'
+),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, timestamp ORDER BY requested_at DESC, response_id DESC) AS rn
+  FROM records WHERE us_aqi IS NOT NULL AND {_STRICT.replace("observed_at", "timestamp")}
 )
+SELECT station_id, timestamp, response_id, {_POLL}, us_aqi, european_aqi,
+       CAST(substr(timestamp, 1, 10) AS DATE) AS date, CAST(substr(timestamp, 12, 2) AS INTEGER) AS hour
+FROM latest l
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM hourly_readings h WHERE h.station_id = l.station_id AND h.observed_at = l.timestamp)"""
 
 API_ERROR_SUMMARY_SQL = """
 WITH c AS (

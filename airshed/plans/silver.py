@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed.functions import parse_measure, strict_minute, first_present
 from airshed.operators import cleaning
@@ -37,9 +38,11 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_silver_hourly(spark: SparkSession, path: str) -> DataFrame:
-    """Silver hourly read back with its declared schema, columns in written order."""
-    return spark.read.schema(SILVER_HOURLY).parquet(path).select(*SILVER_HOURLY_COLUMNS)
+def read_silver_hourly(spark: SparkSession, path: str, keys: tuple[str, ...] = cleaning.SENSOR) -> DataFrame:
+    """Silver hourly read back with its declared schema, columns in written order; ``keys`` name its series."""
+    absent = set(cleaning.SENSOR) - set(keys)
+    schema = StructType([f for f in SILVER_HOURLY if f.name not in absent])
+    return spark.read.schema(schema).parquet(path).select(*[c for c in SILVER_HOURLY_COLUMNS if c not in absent])
 
 
 def write_hourly_silver(silver: DataFrame, dest: str) -> cleaning.HourlyCounts:

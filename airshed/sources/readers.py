@@ -66,9 +66,9 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
-def history_as_text(df: DataFrame) -> DataFrame:
-    """Normalise a history frame to its text columns in export order."""
-    cols = [F.col("station_id").cast("bigint").alias("station_id"), F.col("date").cast("string")]
+def history_as_text(df: DataFrame, keys: tuple[str, ...] = ("station_id",)) -> DataFrame:
+    """Normalise a history frame to its text columns in export order, after the ``keys`` of its series."""
+    cols = [*[F.col(k).cast("bigint").alias(k) for k in keys], F.col("date").cast("string")]
     cols += [F.col(c).cast("string").alias(c) for c in MEASURES]
-    extra = [c for c in df.columns if c not in {"station_id", "date", *MEASURES}]
+    extra = [c for c in df.columns if c not in {*keys, "date", *MEASURES}]
     return df.select(*cols, *extra)

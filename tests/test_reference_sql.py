@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airshed.plans import checks, marts, merges, operations, pipeline, reports, silver
+from airshed.plans import checks, dashboard, marts, merges, operations, outlook, pipeline, recovery, reports, silver
 from airshed.plans import reference_sql as R
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -55,6 +55,9 @@ CASES = {
     "merge_hourly_latest_wins": (merges.merge_hourly_latest_wins, R.MERGE_HOURLY_LATEST_WINS_SQL),
     "sensor_fault_rates": (reports.sensor_fault_rates, R.SENSOR_FAULT_RATES_SQL),
     "weekday_aqi_profile": (reports.weekday_aqi_profile, R.WEEKDAY_AQI_PROFILE_SQL),
+    "nowcast_pm2_5_aqi": (outlook.nowcast_pm2_5_aqi, R.NOWCAST_SQL),
+    "dashboard_from_stored_marts": (dashboard.dashboard_from_stored_marts, R.DASHBOARD_SQL),
+    "backfill_missing_hours": (recovery.backfill_missing_hours, R.BACKFILL_SQL),
     "category_transitions": (reports.category_transitions, R.CATEGORY_TRANSITIONS_SQL),
 }
 

@@ -9,11 +9,12 @@ from airshed.operators import cleaning
 from airshed.plans import inputs
 from airshed.schemas import SILVER_HOURLY_COLUMNS
 from airshed.sources.payload import flatten_payload
-from airshed.streaming import daily_station_rollup, ingest_hourly_incremental, stream_responses_to_bronze
+from airshed.plans import reference_sql
+from airshed.streaming import daily_station_rollup, ingest_hourly_incremental, stream_episodes, stream_responses_to_bronze, unhealthy_episodes
 from airshed.streaming.ingest import ingest_batch
 from airshed.streaming.rollup import daily_rollup
 from tests import golden
-from tests.compare import assert_frames_close
+from tests.compare import assert_frames_close, assert_same, duck
 from tests.conftest import data_dir
 
 
@@ -80,3 +81,28 @@ def test_response_landing_dedupes_reprocessed_responses(spark, scratch):
     expected = flatten_payload(responses)
     assert landed.count() == expected.count()
     assert landed.select("response_id").distinct().count() == landed.count()
+
+
+def test_episodes_equal_a_batch_run_for_any_order_of_arrival(spark, scratch):
+    bronze = inputs.bronze_hourly(spark, data_dir("odd"))
+    whole = unhealthy_episodes(bronze)
+    assert_same(whole, duck(data_dir("odd")).sql(reference_sql.UNHEALTHY_EPISODES_SQL))
+    part = F.pmod(F.xxhash64("observed_at"), F.lit(3))
+    for i in (2, 0, 1):  # hours arrive scattered, so later files join episodes; each run goes on from the last
+        bronze.where(part == i).repartition(2).write.json(f"{scratch}/bronze/load={i}")
+        out = stream_episodes(spark, f"{scratch}/bronze", f"{scratch}/table", f"{scratch}/cp", max_files_per_trigger=1)
+    assert_frames_close(out, whole)
+    again = stream_episodes(spark, f"{scratch}/bronze", f"{scratch}/table", f"{scratch}/cp")
+    assert_frames_close(again, whole)
+
+
+def test_late_reading_joins_two_episodes(spark, scratch):
+    def land(load, *hours):
+        rows = [(7, f"2026-01-31T{h}", 200 + i) for i, h in enumerate(hours)]
+        spark.createDataFrame(rows, "station_id long, observed_at string, us_aqi long").write.json(f"{scratch}/bronze/load={load}")
+        out = stream_episodes(spark, f"{scratch}/bronze", f"{scratch}/table", f"{scratch}/cp")
+        return sorted((str(r.started_at)[11:16], str(r.ended_at)[11:16], r.readings, r.peak_us_aqi) for r in out.collect())
+
+    assert land(0, "10:00", "14:00") == [("10:00", "10:00", 1, 200.0), ("14:00", "14:00", 1, 201.0)]
+    assert land(1, "12:00", "12:00", "16:01") == [("10:00", "14:00", 4, 201.0), ("16:01", "16:01", 1, 202.0)]
+    assert land(2, "09:00") == [("09:00", "14:00", 5, 201.0), ("16:01", "16:01", 1, 202.0)]
