@@ -59,17 +59,14 @@ SILVER_HOURLY_COLUMNS = (
     + ("date", "hour", "ingested_at")
 )
 
-# The fields of a poll response body that the landing step uses.
-PAYLOAD_CURRENT = T.StructType(
-    [T.StructField("time", T.StringType()), T.StructField("interval", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in POLLUTANTS + INDICES]
-)
+# The fields of a poll response body that the landing step uses. They are read as
+# text, so a value of another type never makes the whole body unreadable.
+PAYLOAD_CURRENT = T.StructType([T.StructField(c, T.StringType()) for c in ("time", *POLLUTANTS, *INDICES)])
 PAYLOAD = T.StructType(
     [
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
+        T.StructField("latitude", T.StringType()),
+        T.StructField("longitude", T.StringType()),
         T.StructField("current", PAYLOAD_CURRENT),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 

@@ -75,3 +75,23 @@ def test_row_gates(spark):
     with pytest.raises(cleaning.GateError):
         require_any_value(nulls)
     assert require_any_value(spark.createDataFrame([(None,), (5.0,)], "us_aqi double")) == 2
+
+
+def test_response_bodies_are_judged_as_whole_json_objects(spark):
+    """Made-up bodies: valid ones, some with odd values, and texts that a lenient reader would accept."""
+    from airshed.sources.payload import classify_responses, flatten_payload
+
+    good = {
+        '{"current":{"pm10":1.50,"time":"x"},"latitude":7}': 1.5,
+        ' {"current" : {"pm10" : "n/a"}, "latitude": "n/a"}\n': None,
+        '{"latitude":[1],"current":{"pm10":{"a":1}}}': None,
+        '{"current":{"pm10":1,"pm10":2}}': 2.0,
+        '{"current":{}}': None,
+    }
+    valid = '{"current":{"pm10":1}}'
+    bad = ["", "{}", "null", "5", f"[{valid}]", valid[:-1], "{'current':{'pm10':1}}", '{"current":"{}"}', '{"current":[1]}', '{"current":null}', '{"current":{"pm10":NaN}}', '{"current":{"pm10":01}}']
+    bad += [valid + tail for tail in (" trailing", "] x", "} x", "," + valid, "],[", "}]", "//", "]}", "}]]")]
+    rows = spark.createDataFrame([(i, 1, 200, b) for i, b in enumerate([*good, *bad])], "response_id int, station_id int, status_code int, body string")
+    rows = rows.withColumn("requested_at", F.lit("2026-01-01 00:00:00").cast("timestamp_ntz"))
+    assert [r.outcome for r in classify_responses(rows).orderBy("response_id").collect()] == ["usable"] * len(good) + ["unusable_body"] * len(bad)
+    assert [r.pm10 for r in flatten_payload(rows).orderBy("response_id").collect()] == list(good.values())
