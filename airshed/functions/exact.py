@@ -3,8 +3,8 @@
 A double ``avg`` can land a hair below a true half (225.25 -> 225.2499...), and
 rounding then goes the wrong way. These aggregates sum the decimal numbers
 that the values stand for. Values with at most six decimals, nearly all of
-them, are summed as whole units and millionths in ``long`` arithmetic; only the
-others take a decimal sum. The finishing step - one row per group - divides in
+them, are summed as whole millionths in ``long`` arithmetic; only the others take
+a decimal sum. The finishing step - one row per group - divides in
 decimal and rounds half away from zero on the exact mean. Groups holding NaN,
 an infinity or a value of ``LARGE`` or more take the double mean, so NaN still
 propagates and an absurd value never stops a job.
@@ -21,6 +21,7 @@ SCALE = 10**SCALE_DIGITS
 # A mean in millionths with ten more decimals: exact enough to decide any tie.
 SCALED = DecimalType(38, 10)
 LARGE = 1e9
+_HALF = 24
 
 
 def _col(c: Column | str) -> Column:
@@ -37,15 +38,16 @@ def exact_sum(c: Column | str) -> Column:
     NULL when there is no value, or one that has no exact form here.
     """
     c = _col(c).cast("double")
-    usable = ~F.isnan(c) & (F.abs(c) < LARGE)
-    millionths = F.when(usable, F.round(c * F.lit(float(SCALE))).cast("long"))
+    usable = F.abs(c) < LARGE
+    millionths = F.rint(F.when(usable, c) * F.lit(float(SCALE))).cast("long")
     short = millionths / F.lit(float(SCALE)) == c
-    units = F.sum(F.when(short, F.floor(millionths / F.lit(float(SCALE))))).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(7,0)")
-    parts = F.sum(F.when(short, F.pmod(millionths, F.lit(SCALE)))).cast("decimal(20,0)")
-    long = (F.when(usable, c).cast("decimal(25,16)") * F.lit(SCALE).cast("decimal(7,0)")).cast("decimal(25,10)")
-    rest = F.sum(F.when(~short, long))
+    # in two halves, so that no sum of longs can overflow
+    high = F.sum(F.when(short, F.shiftright(millionths, _HALF)))
+    low = F.sum(F.when(short, millionths.bitwiseAND(F.lit((1 << _HALF) - 1))))
+    rest = F.sum(F.when(~short, ((c.cast("decimal(25,16)")) * F.lit(SCALE).cast("decimal(7,0)")).cast("decimal(25,10)")))
     none = F.lit(0).cast("decimal(20,0)")
-    total = F.coalesce(units, none).cast(SCALED) + F.coalesce(parts, none).cast(SCALED) + F.coalesce(rest, none).cast(SCALED)
+    whole = F.coalesce(high, F.lit(0)).cast("decimal(20,0)") * F.lit(1 << _HALF).cast("decimal(8,0)") + F.coalesce(low, F.lit(0)).cast("decimal(20,0)")
+    total = whole.cast(SCALED) + F.coalesce(rest, none).cast(SCALED)
     return F.when((F.count(c) > 0) & (F.count(c) == F.count(millionths)), total.cast(SCALED))
 
 

@@ -50,10 +50,11 @@ def hourly_daily_means(hourly_staged: DataFrame, keys: Keys = (), pollutant_digi
 
     Both indices are unrounded means (NULLs skipped, every reading counts) and
     carry exact decimal twins for rounding after the source merge; the six
-    pollutants are means rounded half away from zero. Jobs that need only one
-    mart get only its columns: Catalyst prunes the unused aggregates.
+    pollutants are means rounded half away from zero; readings counts the rows.
+    Jobs that need only one mart get only its columns: Catalyst prunes the
+    unused aggregates.
     """
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("readings")]
     for c in INDICES:
         aggs += [F.avg(c).alias(c), exact_mean(c).alias(c + _X)]
     aggs += [rounded_mean(c, pollutant_digits).alias(c) for c in POLLUTANTS]

@@ -10,6 +10,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,24 +37,19 @@ def require_any_value(df: DataFrame, col: str = "us_aqi") -> int:
     return int(row["n"])
 
 
-def split_by_group_gate(df: DataFrame, by: Sequence[str], col: str = "us_aqi") -> tuple[DataFrame, DataFrame]:
+def split_by_group_gate(
+    df: DataFrame, by: Sequence[str], col: str = "us_aqi", rejected: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Grouped gate: (passing rows, rejected rows), rejecting groups where ``col`` is all NULL.
 
-    Group verdicts come from a partial aggregation and are joined back
-    null-safely (a NULL key is a group of its own), so a group holding a large
-    share of the rows is split by adaptive skew handling rather than sorted
-    into one task.
+    ``rejected`` saves working out :func:`rejected_groups` again. Groups are compared null-safely (a NULL key is a group of its own). They are
+    few beside the rows, so Spark broadcasts them when they are small, and
+    otherwise splits a group that holds a large share of the rows.
     """
-    verdicts = df.groupBy(*by).agg(F.count(col).alias("_present"))
-    renamed = verdicts.select(*[F.col(k).alias(f"_g_{k}") for k in by], "_present")
-    cond = None
-    for k in by:
-        e = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
-        cond = e if cond is None else cond & e
-    flagged = df.join(renamed, cond).drop(*[f"_g_{k}" for k in by])
-    ok = flagged.where(F.col("_present") > 0).drop("_present")
-    rejected = flagged.where(F.col("_present") == 0).drop("_present")
-    return ok, rejected
+    rejected = rejected_groups(df, by, col) if rejected is None else rejected
+    groups = rejected.select(*[F.col(k).alias(f"_g_{k}") for k in by])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in by])
+    return df.join(groups, same, "left_anti"), df.join(groups, same, "left_semi")
 
 
 def rejected_groups(df: DataFrame, by: Sequence[str], col: str = "us_aqi") -> DataFrame:

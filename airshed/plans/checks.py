@@ -61,6 +61,15 @@ def ten_checks(keys: Sequence[str] = inputs.STATION) -> tuple[q.Check, ...]:
     )
 
 
+def undated_readings(daily: DataFrame) -> DataFrame:
+    """One row per staged reading without a time, from the daily aggregate of all.
+
+    Such readings form the group without a day, so the check for them needs no
+    second scan of the readings.
+    """
+    return daily.where(F.col("observed_at").isNull()).select("observed_at", F.explode(F.sequence(F.lit(1), F.col("readings"))))
+
+
 def quality_report_of(stg_hourly: DataFrame, stg_historical: DataFrame, mart_daily_aqi: DataFrame,
                       mart_pollutants: DataFrame, keys: Sequence[str] = inputs.STATION) -> DataFrame:
     """The ten checks over the given staging frames and marts."""
@@ -85,7 +94,7 @@ def run_quality_report(spark: SparkSession, root: str) -> DataFrame:
     daily = checkpointed(agg.hourly_daily_means(stg_hourly, inputs.STATION))
     aqi = checkpointed(agg.mart_daily_aqi_from_daily(stg_history, daily, inputs.STATION))
     pollutants = agg.mart_pollutants_from_daily(stg_history, daily, inputs.STATION)
-    return quality_report_of(stg_hourly, stg_history, aqi, pollutants)
+    return quality_report_of(undated_readings(daily), stg_history, aqi, pollutants)
 
 
 def check_counts(report: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airshed.operators import aggregates as agg
 from airshed.operators import cleaning
 from airshed.plans import inputs
-from airshed.plans.checks import quality_report_of
+from airshed.plans.checks import quality_report_of, undated_readings
 from airshed.plans.operations import freshness
 from airshed.plans.silver import read_silver_hourly
 from airshed.functions import parse_offset_instant
@@ -92,7 +92,7 @@ def refresh(
         newest = stations.select("station_id").join(newest, "station_id", "left")
     freshness(newest, clock).write.mode("overwrite").parquet(f"{out}/checks/freshness")
 
-    report = quality_report_of(stg_hourly, stg_historical, aqi, pollutants, keys)
+    report = quality_report_of(undated_readings(daily), stg_historical, aqi, pollutants, keys)
     report.write.mode("overwrite").parquet(f"{out}/checks/quality")
     return spark.read.parquet(f"{out}/checks/quality").orderBy(
         F.array_position(F.array(*[F.lit(t) for t in _TABLE_ORDER]), F.col("table_name")),

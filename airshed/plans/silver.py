@@ -24,7 +24,7 @@ from airshed.schemas import (
 )
 from airshed.sources import sinks
 from airshed.sources.payload import flatten_payload, unusable_responses
-from airshed.sources.workspace import run_dir
+from airshed.sources.workspace import checkpointed, run_dir
 
 log = logging.getLogger(__name__)
 
@@ -131,12 +131,12 @@ def gate_station_days_without_aqi(
     """
     dest = dest or run_dir(spark, "gate_station_days")
     silver = inputs.silver_hourly(spark, root, _load_time(now))
-    groups = ["station_id", "date"]
-    ok, rejected = q.split_by_group_gate(silver, groups)
+    by = ["station_id", "date"]
+    groups = checkpointed(q.rejected_groups(silver, by))
+    ok, rejected = q.split_by_group_gate(silver, by, rejected=groups)
     sinks.append_partitioned(ok, f"{dest}/silver")
     rejected.write.mode("overwrite").parquet(f"{dest}/rejected")
-    set_aside = spark.read.parquet(f"{dest}/rejected")
-    return set_aside.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"))
+    return groups
 
 
 def quarantine_reason(observed_at: str = "observed_at"):
