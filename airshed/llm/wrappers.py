@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -25,7 +26,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # an odd quote must not hide the end of a tag
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+|[^>]*+)>|<[!?][^>]*>",
+    re.S | re.I,
+)
+_CLOSED = re.compile(r"(?:-->|</[a-zA-Z]+\s*>)\Z")
+_OPEN = re.compile(r"<[a-zA-Z/!?]")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements within a line of text; they neither end a block nor make structure.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -42,6 +50,8 @@ ARTICLE = frozenset(("article", "main"))
 #: Elements that hold the article whatever their names say.
 HOLDERS = ARTICLE | {"html", "body"}
 TEXT = "#"
+#: Elements within one another that make structure; deeper ones only end a block of text.
+DEEPEST = 100
 #: Groups in which the pages of one host are aligned first, so that a host with most pages is spread over tasks.
 PARTS = 256
 
@@ -54,13 +64,17 @@ def _length(node: list) -> int:
 def _tree(page: str) -> list:
     """The block elements of a page as [element, "1", parts], with each block of text as [TEXT, "1", text].
 
-    Menus and the like have a "!" before their name. Names do not make an
-    element one if it contains the page's article: an article or main element
-    with more text than the page has outside such elements.
+    Menus and the like have a "!" before their name. Neither its name nor being
+    a form makes an element one if it contains the page's article: an article,
+    main or form element with more text than the page has outside such elements.
+    A tag that never ends takes the rest of the page with it.
     """
     root = ["page", "1", []]
     within: list[tuple[list, list]] = []
     path, block, at = [root], [], 0
+    deeper: Counter[str] = Counter()
+    # no tag ends behind the last bracket, so nothing has to be looked for there
+    last = page.rfind(">") + 1
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(block)).split())
@@ -68,7 +82,8 @@ def _tree(page: str) -> list:
             path[-1][2].append([TEXT, "1", text])
         block.clear()
 
-    for m in _TOKEN.finditer(page):
+    m = None
+    for m in _TOKEN.finditer(page, 0, last):
         block.append(page[at : m.start()])
         at, tag = m.end(), (m[3] or "").lower()
         if tag == "br":
@@ -77,22 +92,29 @@ def _tree(page: str) -> list:
             continue
         end_block()
         if m[2]:
+            if deeper[tag]:
+                deeper[tag] -= 1
+                continue
             depth = next((i for i in range(len(path) - 1, 0, -1) if path[i][0].lstrip("!") == tag), 0)
             if depth:
                 del path[depth:]
             continue
+        if len(path) > DEEPEST:
+            deeper[tag] += tag not in VOID
+            continue
         if path[-1][0].lstrip("!") == "p" or path[-1][0] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             path.pop()
         names = " ".join(a or b or c for a, b, c in _NAMED.findall(m[4])).split() if m[4] and tag not in HOLDERS else ()
         node = ["!" + tag if tag in ASIDE or any(map(_ASIDE_NAME.fullmatch, names)) else tag, "1", []]
-        if tag in ARTICLE:
-            named = [n for n in path if n[0][0] == "!"]
-            if named and all(n[0][1:] not in ASIDE for n in named):
+        if tag in ARTICLE or tag == "form":
+            named = [n for n in (*path, node) if n[0][0] == "!"]
+            if named and all(n[0][1:] not in ASIDE or n[0] == "!form" for n in named):
                 within.append((node, named))
         path[-1][2].append(node)
         if tag not in VOID:
             path.append(node)
-    block.append(page[at:])
+    if not (m and m.end() == last and (m[1] or m[0].startswith("<!--")) and not _CLOSED.search(m[0])):
+        block.append(_OPEN.split(page[at:], maxsplit=1)[0])
     end_block()
     if within:
         article, named = max(within, key=lambda w: _length(w[0]))
@@ -182,8 +204,8 @@ def read_page(page: str, wrapper: list) -> str:
         for group, part in zip(groups, found, strict=True):
             for name, _, inner in group:
                 if name == TEXT:
-                    # what a single page holds says nothing about its host
-                    if not part or part[3] or _digest(inner) not in part[2]:
+                    # what a single page holds says nothing about its host, and an article may stand on several
+                    if article or not part or part[3] or _digest(inner) not in part[2]:
                         lines.append((article, inner))
                 elif name[0] != "!":
                     walk([name, "1", inner], part[2] if part else [], article)

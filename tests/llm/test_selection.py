@@ -1,4 +1,4 @@
-"""Hard negatives, importance resampling and page verdicts against plain Python versions.
+"""Hard negatives, importance resampling, page verdicts and odd pages against plain Python versions.
 
 All vectors, texts, pages and addresses here are made up for the tests.
 """
@@ -15,6 +15,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.llm import wrappers
 from airshed.llm.hard_negatives import hard_negatives
 from airshed.llm.importance import resample
 from airshed.llm.queries import URL_RULES
@@ -161,3 +162,28 @@ def test_host_links_take_absolute_addresses_of_anchors(spark):
     html = '<a href="//B.com/x">1</a><a class=q href=\'http://c.com?u\'>2</a><a href="/own">3</a><link href="https://d.com/s.css"><a href="https://b.com">4</a>'
     got = host_links(spark.createDataFrame([("https://a.com/1", html), ("https://a.com/2", None), (None, html)], "url string, html string")).collect()
     assert {tuple(r) for r in got} == {("a.com", "a.com", 2), ("a.com", "b.com", 1), ("a.com", "c.com", 1)}
+
+
+def test_odd_pages_keep_their_article():
+    empty = ["page", "1", []]
+    pages = {
+        "<div>" * 5000 + "text<p>more</div>x" + "</div>" * 5000 + "end": "text\nmore\nx\nend",
+        "<body><nav>m</nav><form action=x><input><div><p>A page within one form</p></div></form></body>": "A page within one form",
+        "<form><article><p>An article within a form</p></article></form>": "An article within a form",
+        "<form>search</form><p>The text beside a form</p>": "The text beside a form",
+        '<p a="x>text</p><p>b</p>': "text\nb",
+        "<p>a</p><script>var x = 1": "a",
+        "<p>a</p><!-- the rest > of it": "a",
+        "<p>a</p>1 < 5 & <b never ends": "a\n1 < 5 &",
+        "<svg " * 20000: "",
+        "<a '\">" * 20000: "",
+        '<a "' * 20000 + ">": "",
+    }
+    assert {page: wrappers.read_page(page, empty) for page in pages} == pages
+
+
+def test_pages_that_share_their_article_keep_it(spark):
+    page = "<title>{}</title><div>All rights reserved</div><article><h1>{}</h1><p>The same story on both pages</p></article>"
+    rows = [(i, "https://a.example/1", page.format(t, t)) for i, t in enumerate(["One", "Two"])]
+    got = wrappers.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.text for r in got} == {f"{t}\nThe same story on both pages" for t in ("One", "Two")}
