@@ -13,7 +13,6 @@ partitions are never rewritten.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -139,11 +138,10 @@ def refresh_daily_aqi(
 
     ``touched`` holds the (station_id, observed_at) days a load added to. Only
     those station-days are recomputed from staging (silver is read only for the
-    touched days). A trailing mean changes on a touched day and on later rows,
-    so the month partitions from the earliest touched month on are rewritten,
-    for all stations; the n-1 rows before that month are read (not rewritten)
-    as window context. An hourly load therefore rewrites about one month of
-    the mart, not its whole history. An empty ``touched`` changes nothing.
+    touched days). A trailing mean changes on a touched day and on the n-1 rows
+    of its station that follow, so only the months of those rows are rewritten,
+    however far back the day lies. Rows of other stations in these months are
+    copied. An empty ``touched`` changes nothing.
     """
     touched = touched.select(*keys, "observed_at").distinct()
     current = read_if_exists(spark, mart_path)
@@ -163,40 +161,31 @@ def refresh_daily_aqi(
             agg.hourly_index_parts(agg.hourly_daily_means(hourly, keys), keys),
         ),
         keys,
-    ).withColumn("_context", F.lit(False))
+    )
     cols = [*keys, "observed_at", "us_aqi", "european_aqi"]
-    series = fresh
+    series = fresh.select(*cols, F.lit(1).alias("_fresh"))
+    stations = touched.select(*keys).distinct()
     if current is not None:
-        first = touched.agg(F.min("observed_at")).first()[0]
-        start = dt.date(first.year, first.month, 1)
-        since = F.col("month") >= F.lit(start)
-        kept = (
-            current.where(since)
-            .select(*cols)
-            .join(fresh.select(*keys, "observed_at"), [*keys, "observed_at"], "left_anti")
-            .withColumn("_context", F.lit(False))
-        )
-        w = Window.partitionBy(*keys).orderBy(F.col("observed_at").desc())
-        context = (
-            current.where(~since)
-            .select(*cols)
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") < n)
-            .drop("_rank")
-            .withColumn("_context", F.lit(True))
-        )
-        series = fresh.unionByName(kept).unionByName(context)
+        kept = current.select(*cols, F.lit(0).alias("_fresh"))
+        kept = kept.join(stations, list(keys), "left_semi") if keys else kept
+        series = series.unionByName(kept.join(fresh.select(*keys, "observed_at"), [*keys, "observed_at"], "left_anti"))
     if keys:
         series = series.repartition(*keys)
-    mart = (
-        agg.with_rolling_mean(series, "us_aqi", n, keys, "rows")
-        .where(~F.col("_context"))
-        .select(
-            *cols,
-            "us_aqi_7d_avg",
-            aqi_category("us_aqi").alias("aqi_category"),
-            F.trunc("observed_at", "month").alias("month"),
-        )
+    window = (Window.partitionBy(*keys) if keys else Window).orderBy("observed_at").rowsBetween(1 - n, 0)
+    rolled = agg.with_rolling_mean(series, "us_aqi", n, keys, "rows").select(
+        *cols,
+        "us_aqi_7d_avg",
+        aqi_category("us_aqi").alias("aqi_category"),
+        F.trunc("observed_at", "month").alias("month"),
+        (F.max("_fresh").over(window) == 1).alias("_changed"),
     )
-    overwrite_partitions(checkpointed(mart) if current is not None else mart, mart_path, ["month"])
+    if current is None:
+        overwrite_partitions(rolled.drop("_changed"), mart_path, ["month"])
+        return spark.read.parquet(mart_path).drop("month")
+    rolled = checkpointed(rolled)
+    months = partition_filter(rolled.where("_changed"), ["month"])
+    mart = rolled.where(months).drop("_changed")
+    if keys:
+        mart = mart.unionByName(current.where(months).join(stations, list(keys), "left_anti").select(*mart.columns))
+    overwrite_partitions(checkpointed(mart), mart_path, ["month"])
     return spark.read.parquet(mart_path).drop("month")

@@ -41,6 +41,10 @@ def scan_silver_date_range(
     return readers.scan_partitioned(spark, out, start, end).select(*SILVER_READ_ORDER)
 
 
-def compact_silver(spark: SparkSession, path: str, rows_per_file: int = 5_000_000) -> DataFrame:
-    """Compact a day-partitioned silver folder in place and return it read back."""
-    return sinks.compact_partitions(spark, path, "date", rows_per_file).select(*SILVER_READ_ORDER)
+def compact_silver(spark: SparkSession, path: str, name: str = "silver_hourly_compact") -> DataFrame:
+    """Register a day-partitioned silver folder as the table ``name`` and compact it there.
+
+    Days are switched in the catalog one by one, so readers of the table never miss one.
+    """
+    sinks.register_external(spark, name, path, partition_by=("date",))
+    return sinks.compact_table(spark, name, "date").select(*SILVER_READ_ORDER)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from airshed.functions import run_slot
 from airshed.sources.workspace import checkpointed
@@ -134,3 +137,46 @@ def compact_partitions(
         .parquet(path)
     )
     return spark.read.parquet(path)
+
+
+def switch_partitions(spark: SparkSession, name: str, df: DataFrame, by: str) -> DataFrame:
+    """Replace the partitions that ``df`` holds of a catalog table, without a moment in which one is missing.
+
+    The new files go to a folder of their own beside the old ones. Then each
+    partition's location in the catalog is switched to its new folder. Whoever
+    reads the table sees every partition whole, old or new, also when the job
+    stops midway; running it again finishes the work. Files that no partition
+    points to any more stay until the storage is cleaned up.
+    """
+    base = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()["data_type"]
+    version = f"{base.rstrip('/')}_versions/{uuid.uuid4().hex}"
+    df.write.partitionBy(by).parquet(version)
+    written = spark.read.parquet(version).select(F.col(by).cast("string").alias("value"), F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
+    # one row per partition, such as a day: bounded by the calendar
+    for row in written.distinct().collect():
+        value = "null" if row.value is None else f"'{row.value}'"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({by}={value}) LOCATION '{row.folder}'")
+        spark.sql(f"ALTER TABLE {name} PARTITION ({by}={value}) SET LOCATION '{row.folder}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def compact_table(spark: SparkSession, name: str, by: str = "date", file_bytes: int = 256 << 20) -> DataFrame:
+    """Rewrite the partitions of a catalog table that have more files than their size calls for, rows unchanged.
+
+    Partitions that are compact already are neither read nor touched. A large
+    partition is spread over several tasks and files of about ``file_bytes``.
+    """
+    table = spark.table(name)
+    files = table.select(by, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
+    wanted = F.greatest(F.lit(1), F.ceil(F.sum("size") / file_bytes)).cast("int")
+    scattered = files.groupBy(by).agg(F.count("*").alias("now"), wanted.alias("files")).where("now > files").collect()
+    if not scattered:
+        return table
+    plan = spark.createDataFrame([(r[by], r.files) for r in scattered], StructType([table.schema[by], StructField("files", IntegerType())]))
+    days = [r[by] for r in scattered if r[by] is not None]
+    picked = F.col(by).isin(days) | (F.col(by).isNull() if len(days) < len(scattered) else F.lit(False))
+    data = [c for c in table.columns if c != by]
+    rows = table.where(picked).join(F.broadcast(plan).withColumnRenamed(by, "part"), F.col(by).eqNullSafe(F.col("part")))
+    spread = rows.repartition(F.col(by), F.pmod(F.xxhash64(*data), F.col("files")))
+    return switch_partitions(spark, name, spread.select(*data, by), by)

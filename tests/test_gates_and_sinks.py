@@ -130,3 +130,36 @@ def test_compaction_of_a_day_range_leaves_other_days(spark, scratch):
     assert files("2026-04-10") == untouched
     assert len(files("2026-04-08")) == 1
     assert spark.read.parquet(path).count() == 18
+
+
+def test_compaction_switches_days_and_keeps_every_row_when_stopped(spark, scratch, monkeypatch):
+    import pytest
+    from pyspark.sql.catalog import Catalog
+
+    days = F.date_add(F.lit("2026-01-01").cast("date"), (F.col("id") % 3).cast("int"))
+    rows = spark.range(90).withColumn("date", F.when(F.col("id") < 80, days))
+    rows.repartition(6).write.partitionBy("date").parquet(f"{scratch}/silver")
+    spark.range(100, 110).withColumn("date", F.lit("2026-02-01").cast("date")).coalesce(1).write.mode("append").partitionBy("date").parquet(f"{scratch}/silver")
+    table = sinks.register_external(spark, "scattered", f"{scratch}/silver", ("date",))
+    before, single = sorted(table.collect(), key=str), table.where("date = '2026-02-01'").inputFiles()
+
+    switched = []
+    run = type(spark).sql
+
+    def stops(self, query, *args, **kwargs):
+        if "SET LOCATION" in query:
+            switched.append(query)
+            if len(switched) == 2:
+                raise RuntimeError("stopped")
+        return run(self, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stops)
+    with pytest.raises(RuntimeError):
+        sinks.compact_table(spark, "scattered")
+    monkeypatch.undo()
+    Catalog(spark).refreshTable("scattered")
+    assert sorted(spark.table("scattered").collect(), key=str) == before
+    done = sinks.compact_table(spark, "scattered")
+    assert sorted(done.collect(), key=str) == before
+    assert len(done.inputFiles()) == 5 and set(single) <= set(done.inputFiles())
+    assert sorted(spark.read.parquet(f"{scratch}/silver").select("id").collect()) == sorted(table.sparkSession.createDataFrame([(r.id,) for r in before], "id long").collect())

@@ -7,11 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from airshed.operators import aggregates as agg
 from airshed.operators import cleaning
 from airshed.plans import inputs
 from airshed.plans.merges import HOURLY_COLUMNS, merge_history, merge_history_revisions, merge_hourly, refresh_mart_daily_aqi
 from airshed.plans.silver import write_hourly_silver
-from airshed.schemas import HISTORY_TEXT
+from airshed.schemas import HISTORY_TEXT, INDICES, POLLUTANTS
 from tests import golden
 from tests.conftest import data_dir
 
@@ -94,3 +95,30 @@ def test_incremental_mart_equals_rebuild_tables(spark, scratch):
         mart = refresh_mart_daily_aqi(spark, f"{scratch}/mart", f"{scratch}/sy", f"{scratch}/sh", new_hourly=batch)
     full = inputs.daily_aqi(spark, root)
     assert _rows(mart, full.columns) == _rows(full, full.columns)
+
+
+def test_old_reading_rewrites_only_the_months_its_window_reaches(spark, scratch):
+    from airshed.operators.merge import refresh_daily_aqi
+
+    def staged(rows):
+        columns = ", ".join(f"{c} double" for c in (*POLLUTANTS, *INDICES))
+        return spark.createDataFrame([(s, d, *[None] * len(POLLUTANTS), v, v) for s, d, v in rows], f"station_id long, observed_at date, {columns}")
+
+    first = dt.date(2024, 1, 1)
+    old = [(s, first + dt.timedelta(days=5 * i), float(s * 10 + i % 7)) for s in (1, 2) for i in range(60)]
+    none = staged([]).withColumn("observed_at", F.col("observed_at").cast("timestamp_ntz"))
+
+    def refresh(history, touched):
+        return refresh_daily_aqi(spark, f"{scratch}/mart", staged(history), none, staged(touched))
+
+    def files():
+        return {(d, f) for d in os.listdir(f"{scratch}/mart") if "=" in d for f in os.listdir(f"{scratch}/mart/{d}") if f.endswith(".parquet")}
+
+    refresh(old, old)
+    before = files()
+    new = [(1, dt.date(1970, 1, 1), 99.0)]
+    mart = refresh(old + new, new)
+    # the six rows of the station that follow end on 26 January 2024
+    assert {d for d, _ in files() ^ before} == {"month=1970-01-01", "month=2024-01-01"}
+    want = agg.mart_daily_aqi(staged(old + new), none, ("station_id",))
+    assert _rows(mart, want.columns) == _rows(want, want.columns)
