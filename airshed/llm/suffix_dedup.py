@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.storage import stored
 from airshed.llm.words import buffers, mix
-from airshed.sources.workspace import checkpointed
 
 SPAN = 50
 #: Bytes of the strings whose least hash is a window's anchor.
@@ -28,6 +28,8 @@ ANCHOR = 20
 SHARD = 1 << 21
 #: Bits of the bitmap of repeated anchors, 16 MB. It only spares work: beyond its capacity more stretches are compared.
 BITS = 1 << 27
+#: Rows in which the bitmap reaches the driver, each packed by one task.
+PAGES = 64
 
 
 def _words_at(data: np.ndarray, n: int) -> np.ndarray:
@@ -189,12 +191,21 @@ def _repeated_anchors(texts: DataFrame) -> np.ndarray:
                 more[(np.cumsum(new) - 1)[also]] = 1
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), pa.array(more + 1)], ["h", "docs"])
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages: dict[int, np.ndarray] = {}
+        for batch in batches:
+            page, bit = (batch.column(c).to_numpy() for c in ("page", "bit"))
+            for one in np.unique(page).tolist():
+                pages.setdefault(one, np.zeros(BITS // PAGES, bool))[bit[page == one]] = True
+        packed = pa.array([np.packbits(bits, bitorder="little").tobytes() for bits in pages.values()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(list(pages), pa.int64()), packed], ["page", "bits"])
+
     shared = texts.select("text").mapInArrow(count, "h long, docs long").groupBy("h").agg(F.sum("docs").alias("docs")).where("docs > 1")
-    bit = F.expr(f"shiftleft(1L, cast(pmod(h, {BITS}) % 64 as int))")
-    rows = shared.groupBy(F.expr(f"pmod(h, {BITS}) div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    out = np.zeros(BITS // 64, np.uint64)
-    out[rows["at"].to_numpy(int)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
-    return out
+    places = shared.select(F.expr(f"pmod(h, {BITS}) div {BITS // PAGES}").alias("page"), F.expr(f"pmod(h, {BITS // PAGES})").alias("bit"))
+    out = np.zeros((PAGES, BITS // PAGES // 8), np.uint8)
+    for row in places.repartition(PAGES, "page").mapInArrow(pack, "page long, bits binary").toLocalIterator():
+        out[row.page] = np.frombuffer(row.bits, np.uint8)
+    return out.reshape(-1).view(np.uint64)
 
 
 def _stretches(texts: DataFrame) -> DataFrame:
@@ -294,11 +305,12 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
     # a later copy of a whole text goes whole; only what is left needs a closer look
     digests = texts.where("id is not null").select("id", "version", F.sha2("text", 256).alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    store = checkpointed(digests.join(first, "digest").where("id > least").select("id", "version").distinct())
-    fresh = texts.join(store, ["id", "version"], "left_anti").where("id is not null")
-    ranges = _removed(_stretches(fresh), shard).groupBy(F.col("doc").alias("id"), "version").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    rows = texts.join(store.withColumn("copy", F.lit(True)), ["id", "version"], "left").join(ranges, ["id", "version"], "left")
+    # stored, so that the join can split a digest that very many rows share
+    first = stored(digests.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most"))
+    copies = stored(digests.join(first, "digest").where("id > least").select("id", "version").distinct())
+    fresh = texts.join(copies, ["id", "version"], "left_anti").where("id is not null")
+    ranges = stored(_removed(_stretches(fresh), shard).groupBy(F.col("doc").alias("id"), "version").agg(F.collect_list(F.struct("low", "high")).alias("ranges")))
+    rows = texts.join(copies.withColumn("copy", F.lit(True)), ["id", "version"], "left").join(ranges, ["id", "version"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
