@@ -102,5 +102,6 @@ def judge_pages(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
         F.avg(F.when(F.col("verdict") == "block", 1.0).otherwise(0.0)).alias("distrust"),
     )
     scores = host_scores(seeds, stored(host_links(pages, url_col, html_col)))
-    blocked = scores.where(F.col("distrust") - F.col("trust") >= threshold).select("host", F.lit("block").alias("by_links"))
+    # stored, so that the join can split a host that very many pages share
+    blocked = stored(scores.where(F.col("distrust") - F.col("trust") >= threshold).select("host", F.lit("block").alias("by_links")))
     return ruled.join(blocked, "host", "left").select(id_col, "host", "path", "rule", F.coalesce("verdict", "by_links", F.lit("allow")).alias("verdict"))
