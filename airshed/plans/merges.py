@@ -11,6 +11,7 @@ from airshed.operators.merge import read_if_exists, refresh_daily_aqi, upsert_la
 from airshed.plans import inputs
 from airshed.plans.silver import read_silver_hourly
 from airshed.schemas import INDICES, MEASURES, POLLUTANTS, SILVER_HOURLY, SILVER_HOURLY_COLUMNS
+from airshed.sources.readers import read_table
 from airshed.sources.workspace import run_dir
 
 HOURLY_KEY = ("station_id", "sensor_id", "observed_at")
@@ -61,47 +62,55 @@ def with_file_order(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"line_file": F.col("_metadata.file_name"), "line_no": F.col("_metadata.row_index")})
 
 
-def history_merge_rows(text: DataFrame, load_seq: int) -> DataFrame:
-    """History lines with a valid day, measures parsed, tagged with load and line order.
+def with_export_order(lines: DataFrame) -> DataFrame:
+    """Lines of successive export files, ordered by export time, then by file and by line within it."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("exported_at"))
+    return lines.withColumns({"load_seq": micros, "line_file": F.lpad(F.col("export_id").cast("string"), 20, "0")})
 
-    Within one load a later line revises an earlier one of the same
-    station-day. Lines are ordered by the columns ``with_file_order`` adds, or
-    as they are read where ``text`` has none.
+
+def history_merge_rows(text: DataFrame, load_seq: int | None = None) -> DataFrame:
+    """History lines with a valid day: the last line of each station-day and file, and how many there were.
+
+    Lines are ordered by the columns that ``with_file_order`` or
+    ``with_export_order`` adds, or as they are read where ``text`` has none.
+    ``load_seq`` orders loads; leave it out where ``text`` has it.
     """
     day = F.to_date(normalize_date("date"))
     if "line_no" not in text.columns:
         text = text.withColumns({"line_file": F.lit(""), "line_no": F.monotonically_increasing_id()})
-    return (
-        text.where(day.isNotNull())
-        .select(
-            "station_id",
-            day.alias("observed_at"),
-            *[parse_measure(c).alias(c) for c in MEASURES],
-            F.lit(load_seq).cast("bigint").alias("load_seq"),
-            "line_file",
-            "line_no",
-            F.lit(1).cast("bigint").alias("revisions"),
-            F.year(day).alias("year"),
-        )
-    )
+    if load_seq is not None:
+        text = text.withColumn("load_seq", F.lit(load_seq).cast("bigint"))
+    values = [parse_measure(c).alias(c) for c in MEASURES]
+    last = F.max(F.struct(F.col("line_no").cast("bigint").alias("line_no"), *values)).alias("last")
+    lines = text.where(day.isNotNull()).groupBy("station_id", day.alias("observed_at"), "load_seq", "line_file")
+    return lines.agg(last, F.count("*").alias("lines")).select(*HISTORY_KEY, "load_seq", "line_file", "last.*", "lines", F.year("observed_at").alias("year"))
 
 
-def merge_history(spark: SparkSession, path: str, text_batch: DataFrame, load_seq: int) -> DataFrame:
-    """Upsert history lines keyed by station and day; later loads and lines win.
+def merge_history(spark: SparkSession, path: str, text_batch: DataFrame, load_seq: int | None = None) -> DataFrame:
+    """Merge history lines into the table at ``path``; return its current line per station and day.
 
-    ``revisions`` counts every line merged into a station-day so far.
+    The line of the latest load wins, within a load that of the last file and
+    line. The table keeps one row per station-day and file, so a load merged
+    again replaces itself, and loads may come in any order. ``revisions`` counts
+    the lines merged into a station-day so far. Merge a file whole.
     """
+    version = ("load_seq", "line_file")
     rows = history_merge_rows(text_batch, load_seq)
-    return upsert_latest(
-        spark, path, rows, HISTORY_KEY, ("load_seq", "line_file", "line_no"), ("year",), accumulate=("revisions",)
-    )
+    kept = upsert_latest(spark, path, rows, (*HISTORY_KEY, *version), ("line_no",), ("year",))
+    latest = F.max(F.struct(*version, *MEASURES)).alias("latest")
+    return kept.groupBy(*HISTORY_KEY).agg(latest, F.sum("lines").alias("revisions")).select(*HISTORY_KEY, *[f"latest.{c}" for c in MEASURES], "revisions")
 
 
 def merge_history_revisions(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Merge the daily history into a fresh keyed table: one row per station-day."""
+    """Merge the daily history into a fresh table and return one row per station-day."""
     path = path or run_dir(spark, "history_latest")
-    merged = merge_history(spark, path, with_file_order(inputs.history_text(spark, root)), load_seq=1)
-    return merged.select(*HISTORY_KEY, *MEASURES, "revisions")
+    return merge_history(spark, path, with_file_order(inputs.history_text(spark, root)), load_seq=1)
+
+
+def merge_history_exports(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Merge the lines of all history export files, in whatever order the files arrived."""
+    path = path or run_dir(spark, "history_exports")
+    return merge_history(spark, path, with_export_order(read_table(spark, root, "history_exports")))
 
 
 def touched_days(staged: DataFrame) -> DataFrame:

@@ -526,6 +526,17 @@ WITH b AS (
 )
 SELECT station_id, sensor_id, observed_at, {_POLL}, us_aqi, european_aqi, run_ts FROM b WHERE rn = 1"""
 
+MERGE_HISTORY_EXPORTS_SQL = f"""
+WITH lines AS (
+  SELECT station_id, {_ISO_FROM_DAY_FIRST} AS observed_at, {_HISTORY_PARSED}, exported_at, export_id, line_no FROM history_exports
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY station_id, observed_at) AS revisions,
+         row_number() OVER (PARTITION BY station_id, observed_at ORDER BY exported_at DESC, export_id DESC, line_no DESC) AS rn
+  FROM lines WHERE observed_at IS NOT NULL
+)
+SELECT station_id, observed_at, {", ".join(MEASURES)}, revisions FROM ranked WHERE rn = 1"""
+
 STREAM_DAILY_STATION_AQI_SQL = f"""{BASE}
 SELECT station_id, CAST(observed_at AS DATE) AS observed_at, count(*) AS readings,
        avg(us_aqi) AS us_aqi, avg(european_aqi) AS european_aqi, avg(pm2_5) AS pm2_5

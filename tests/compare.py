@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("stations", "api_responses", "hourly_readings", "daily_history")
+TABLES = ("stations", "api_responses", "hourly_readings", "daily_history", "history_exports")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

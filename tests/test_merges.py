@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from airshed.operators import aggregates as agg
 from airshed.operators import cleaning
 from airshed.plans import inputs
-from airshed.plans.merges import HOURLY_COLUMNS, merge_history, merge_history_revisions, merge_hourly, refresh_mart_daily_aqi
+from airshed.plans.merges import HOURLY_COLUMNS, merge_history, merge_history_exports, merge_history_revisions, merge_hourly, refresh_mart_daily_aqi, with_export_order
+from airshed.plans.reference_sql import MERGE_HISTORY_EXPORTS_SQL
 from airshed.plans.silver import write_hourly_silver
 from airshed.schemas import HISTORY_TEXT, INDICES, POLLUTANTS
 from tests import golden
+from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 
@@ -46,6 +48,8 @@ def test_history_revision_replaces_earlier_line(spark, scratch):
     merge_history(spark, f"{scratch}/h", first, load_seq=1)
     out = merge_history(spark, f"{scratch}/h", revised, load_seq=2).collect()
     assert len(out) == 1 and out[0].us_aqi == 55.0 and out[0].revisions == 2
+    for load_seq, text in ((1, first), (2, revised)):  # repeated loads change nothing
+        assert merge_history(spark, f"{scratch}/h", text, load_seq=load_seq).collect() == out
 
 
 def test_later_line_of_an_export_wins_whatever_the_file_sizes(spark, scratch):
@@ -122,3 +126,13 @@ def test_old_reading_rewrites_only_the_months_its_window_reaches(spark, scratch)
     assert {d for d, _ in files() ^ before} == {"month=1970-01-01", "month=2024-01-01"}
     want = agg.mart_daily_aqi(staged(old + new), none, ("station_id",))
     assert _rows(mart, want.columns) == _rows(want, want.columns)
+
+
+def test_exports_merged_in_any_order_keep_the_latest_line(spark, scratch):
+    root = data_dir("odd")
+    whole = merge_history_exports(spark, root)
+    lines = with_export_order(spark.read.parquet(f"{root}/history_exports.parquet"))
+    for i in (1, 0, 1):
+        merged = merge_history(spark, f"{scratch}/h", lines.where(F.pmod("export_id", F.lit(2)) == i))
+    assert _rows(merged, whole.columns) == _rows(whole, whole.columns)
+    assert_same(whole, duck(root).sql(MERGE_HISTORY_EXPORTS_SQL))
