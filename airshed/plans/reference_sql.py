@@ -204,6 +204,14 @@ SELECT y.station_id, y.year, y.days, y.mean_us_aqi, p.mean_us_aqi AS prev_mean_u
        y.mean_us_aqi - p.mean_us_aqi AS change
 FROM yearly y LEFT JOIN yearly p ON p.station_id = y.station_id AND p.year = y.year - 1"""
 
+LONG_TERM_AQI_TREND_SQL = f"""{MART},
+levels AS (
+  SELECT station_id, month(observed_at) AS m, year(observed_at) AS y, avg(us_aqi) AS level
+  FROM mart_daily_aqi WHERE us_aqi BETWEEN 0 AND 500 GROUP BY ALL
+)
+SELECT a.station_id, count(*) AS pairs, median((b.level - a.level) / (b.y - a.y)) AS change_per_year
+FROM levels a JOIN levels b ON a.station_id = b.station_id AND a.m = b.m AND b.y > a.y GROUP BY a.station_id"""
+
 HOUR_OF_DAY_PROFILE_SQL = f"""{BASE}
 SELECT station_id, CAST(hour(observed_at) AS INTEGER) AS hour, count(us_aqi) AS readings, avg(us_aqi) AS mean_us_aqi
 FROM staged_hourly GROUP BY station_id, hour(observed_at)"""

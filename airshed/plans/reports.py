@@ -59,6 +59,22 @@ def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def long_term_aqi_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per station the typical yearly change of its monthly mean AQI, negative where the air improves.
+
+    Only like months of different years are compared, so neither seasons nor
+    incomplete years mislead. The median over all such pairs is the Theil-Sen
+    slope with seasons, which single bad months don't move.
+    """
+    days = inputs.daily_aqi(spark, root).where(F.col("us_aqi").between(0, 500))
+    levels = days.groupBy("station_id", F.month("observed_at").alias("month"), F.year("observed_at").alias("year")).agg(F.avg("us_aqi").alias("level"))
+    later = levels.select("station_id", "month", F.col("year").alias("later_year"), F.col("level").alias("later_level"))
+    # a station has one level per month and year, so a month makes few pairs
+    pairs = levels.join(later, ["station_id", "month"]).where("later_year > year")
+    slope = (F.col("later_level") - F.col("level")) / (F.col("later_year") - F.col("year"))
+    return pairs.groupBy("station_id").agg(F.count("*").alias("pairs"), F.median(slope).alias("change_per_year"))
+
+
 # WHO 2021 air-quality guideline levels in µg/m³ (24-hour means; ozone is the
 # 8-hour level), used to put the six pollutants on one scale.
 GUIDELINES = {

@@ -108,3 +108,16 @@ def test_backfill_adds_nothing_when_run_again(spark, scratch):
     more = backfill_hours(spark, responses, nothing, silver)
     assert more.count() > len(first)
     assert more.groupBy("station_id", "timestamp").count().where("count > 1").count() == 0
+
+
+def test_dominant_pollutant_is_the_one_furthest_above_its_guideline(spark, monkeypatch):
+    from airshed.plans import inputs, reports
+    from airshed.schemas import POLLUTANTS
+
+    nan = float("nan")
+    # pm10, pm2_5, carbon_monoxide, nitrogen_dioxide, sulphur_dioxide, ozone; two rows of one day are averaged
+    rows = [(1, 90.0, 15.0, 4000.0, 25.0, 40.0, 100.0), (2, 45.0, 15.0, 0.0, 0.0, 0.0, 0.0), (3, -1.0, nan, None, 5.0, 2.0, 19.0), (4, None, nan, -999.0, None, None, None), (5, 0.0, 0.0, 0.0, 0.0, 0.0, 100.0), (5, 135.0, 0.0, 0.0, 0.0, 0.0, 100.0)]
+    mart = spark.createDataFrame([(s, DAY, *v) for s, *v in rows], f"station_id long, observed_at date, {', '.join(f'{c} double' for c in POLLUTANTS)}")
+    monkeypatch.setattr(inputs, "daily_pollutants", lambda *_: mart)
+    got = {r.station_id: r[2] for r in reports.dominant_pollutant(spark, "").collect()}
+    assert got == {1: "pm10", 2: "pm10", 3: "nitrogen_dioxide", 4: None, 5: "pm10"}
