@@ -212,6 +212,16 @@ levels AS (
 SELECT a.station_id, count(*) AS pairs, median((b.level - a.level) / (b.y - a.y)) AS change_per_year
 FROM levels a JOIN levels b ON a.station_id = b.station_id AND a.m = b.m AND b.y > a.y GROUP BY a.station_id"""
 
+EXTEND_HISTORY_SQL = f"""{PMART},
+indices AS (
+  SELECT station_id, CAST(observed_at AS DATE) AS observed_at, avg(us_aqi) AS us_aqi, avg(european_aqi) AS european_aqi
+  FROM staged_hourly GROUP BY ALL
+),
+days AS (SELECT *, max(observed_at) OVER (PARTITION BY station_id) AS latest FROM hourly_pollutants JOIN indices USING (station_id, observed_at))
+SELECT station_id, observed_at, {_POLL}, us_aqi, european_aqi FROM days d
+WHERE observed_at < latest AND year(observed_at) BETWEEN 2000 AND 2099 AND coalesce({_POLL}, us_aqi, european_aqi) IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM staged_history h WHERE h.station_id = d.station_id AND h.observed_at = d.observed_at)"""
+
 HOUR_OF_DAY_PROFILE_SQL = f"""{BASE}
 SELECT station_id, CAST(hour(observed_at) AS INTEGER) AS hour, count(us_aqi) AS readings, avg(us_aqi) AS mean_us_aqi
 FROM staged_hourly GROUP BY station_id, hour(observed_at)"""

@@ -13,7 +13,8 @@ from airshed.operators.forecast import SPANS, forecast_next_day
 from airshed.operators.nowcast import nowcast, pm2_5_aqi
 from airshed.plans.dashboard import refresh_dashboard
 from airshed.plans.outlook import forecast_daily_aqi
-from airshed.plans.recovery import backfill_hours, backfill_missing_hours
+from airshed.plans import inputs
+from airshed.plans.recovery import backfill_hours, backfill_missing_hours, extend_history
 from airshed.sources.sinks import publish_table
 from tests.conftest import data_dir
 
@@ -111,7 +112,7 @@ def test_backfill_adds_nothing_when_run_again(spark, scratch):
 
 
 def test_dominant_pollutant_is_the_one_furthest_above_its_guideline(spark, monkeypatch):
-    from airshed.plans import inputs, reports
+    from airshed.plans import reports
     from airshed.schemas import POLLUTANTS
 
     nan = float("nan")
@@ -121,3 +122,10 @@ def test_dominant_pollutant_is_the_one_furthest_above_its_guideline(spark, monke
     monkeypatch.setattr(inputs, "daily_pollutants", lambda *_: mart)
     got = {r.station_id: r[2] for r in reports.dominant_pollutant(spark, "").collect()}
     assert got == {1: "pm10", 2: "pm10", 3: "nitrogen_dioxide", 4: None, 5: "pm10"}
+
+
+def test_history_extended_once_is_complete(spark, scratch):
+    hourly, history = inputs.staged_hourly(spark, data_dir("odd")), inputs.staged_history(spark, data_dir("odd"))
+    new = extend_history(spark, hourly, history, f"{scratch}/export")
+    assert new.count() > 0
+    assert extend_history(spark, hourly, history.unionByName(new), f"{scratch}/again").count() == 0

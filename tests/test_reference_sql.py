@@ -23,6 +23,7 @@ CASES = {
     "hour_of_day_profile": (reports.hour_of_day_profile, R.HOUR_OF_DAY_PROFILE_SQL),
     "year_over_year_change": (reports.year_over_year_change, R.YEAR_OVER_YEAR_CHANGE_SQL),
     "long_term_aqi_trend": (reports.long_term_aqi_trend, R.LONG_TERM_AQI_TREND_SQL),
+    "extend_history_from_readings": (recovery.extend_history_from_readings, R.EXTEND_HISTORY_SQL),
     "city_daily_aqi": (reports.city_daily_aqi, R.CITY_DAILY_AQI_SQL),
     "network_daily_aqi": (reports.network_daily_aqi, R.NETWORK_DAILY_AQI_SQL),
     "pm_exceedance_days": (reports.pm_exceedance_days, R.PM_EXCEEDANCE_DAYS_SQL),
