@@ -10,7 +10,8 @@ Every pair at or above the threshold is found (no sampling, no bands):
 3. What is left is verified once per pair on the full sets, after a suffix
    filter that compares how a pivot splits both sets. Where all remaining
    documents of a shared n-gram are compared, sketches of the sets rule most
-   pairs out before they become rows.
+   pairs out before they become rows, and a pair becomes a row only where a
+   run of shared n-grams begins.
 
 Documents with equal sets are one node. Within the documents sharing a prefix
 n-gram, a hub is compared with the others first. Pairs already known to be in
@@ -34,23 +35,38 @@ from airshed.sources.workspace import checkpointed
 
 #: Entries of the table of frequent n-grams. It only orders n-grams, so its size never changes a result.
 FREQUENT = 1 << 17
-#: How often an n-gram stands in one batch of documents before it is reported as frequent.
-REPORT = 6
+#: How often an n-gram stands among those a task counts together before it is reported as frequent, and how many those are.
+REPORT, HELD = 6, 1 << 21
 #: Rounds in which one hub per shared n-gram is compared, before all remaining pairs are.
 HUB_ROUNDS = 2
 #: 64-bit words of a document's sketch. It only rules pairs out, so its size never changes a result.
 SKETCH = 16
 
 
+def _often(counts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """The n-grams counted ``REPORT`` times or more in several counts together."""
+    value, times = (np.concatenate([np.zeros(0, kind), *(c[i] for c in counts)]) for i, kind in enumerate((np.uint64, np.int64)))
+    order = np.argsort(value)
+    value, times = value[order], times[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(value)), bool), value[1:] != value[:-1]]))
+    total = np.add.reduceat(times, first) if len(first) else times
+    often = total >= REPORT
+    return pa.RecordBatch.from_arrays([pa.array(value[first][often].view(np.int64)), pa.array(total[often])], ["h", "times"])
+
+
 def frequent_ngrams(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the most frequent n-grams, sorted, and their counts; at most ``FREQUENT``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        counts, held = [], 0
+        for batch in (p for whole in batches for p in slices(whole, "text")):
             gram, whole = grams(words(batch.column("text")), n)
-            value, times = np.unique(gram[whole], return_counts=True)
-            often = times >= REPORT
-            yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(times[often])], ["h", "times"])
+            counts.append(np.unique(gram[whole], return_counts=True))
+            held += len(counts[-1][0])
+            if held > HELD:
+                yield _often(counts)
+                counts, held = [], 0
+        yield _often(counts)
 
     counts = texts.select("text").mapInArrow(count, "h long, times long").groupBy("h").agg(F.sum("times").alias("times"))
     rows = counts.orderBy(F.desc("times"), "h").limit(FREQUENT).toPandas()
@@ -103,8 +119,8 @@ def _signatures(texts: DataFrame, n: int, percent: int) -> DataFrame:
 
 def _members(signatures: DataFrame) -> DataFrame:
     """Nodes by the prefix n-grams that at least two of them hold."""
-    nodes = signatures.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    rows = nodes.select("node", "first", "n", F.posexplode("prefix").alias("at", "h"))
+    nodes = signatures.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    rows = nodes.select("node", "n", F.posexplode("prefix").alias("at", "h"))
     return rows.withColumn("holders", F.count("*").over(Window.partitionBy("h"))).where("holders > 1").drop("holders")
 
 
@@ -125,6 +141,15 @@ def _bounded(pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _sharing(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs whose prefixes share enough n-grams to allow the threshold; the rest of the longer set bounds what can follow."""
+    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    prefixes = stored(signatures.select("node", "prefix").join(wanted, "node", "left_semi").groupBy("node").agg(F.first("prefix").alias("prefix")))
+    one, two = prefixes.toDF("a", "x"), prefixes.toDF("b", "y")
+    room = f"size(array_intersect(x, y)) + ({percent} * greatest(na, nb) + 99) div 100 - 1"
+    return pairs.join(one, "a").join(two, "b").where(f"(100 + {percent}) * ({room}) >= {percent} * (na + nb)").select("a", "b")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
 
@@ -173,11 +198,13 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signatures = checkpointed(_signatures(texts, n, percent))
-    members = checkpointed(_members(signatures))
+    # written first, which frees the space of all n-grams that only one node holds
+    members = checkpointed(stored(_members(signatures)).repartition("h"))
     links = _links(texts, signatures, members, n, percent)
     roots = components(links)
     labelled = signatures.select("id", "n", "node").join(roots, "node", "left").select("id", "n", F.coalesce("component", "node").alias("class"))
-    least = labelled.where("class is not null").groupBy("class").agg(F.min("id").alias("least"))
+    # stored, so that the join can split a class that very many rows share
+    least = stored(labelled.where("class is not null").groupBy("class").agg(F.min("id").alias("least")))
     return labelled.join(least, "class", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
 
 
@@ -195,17 +222,21 @@ def _links(texts: DataFrame, signatures: DataFrame, members: DataFrame, n: int,
     for step in range(HUB_ROUNDS + 1):
         at = members.join(components(links), "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component") if step else members.withColumn("class", F.col("node"))
         if step < HUB_ROUNDS:
-            rank = F.struct("first", "node", "n", "at", "class") if not step else F.struct(F.xxhash64("node", F.lit(step)), "node", "n", "at", "class")
+            rank = F.struct(F.xxhash64("node", F.lit(step)), "node", "n", "at", "class")
             hub = F.min(rank).over(group)
             pairs = at.withColumn("hub", hub).where("class <> hub.class").selectExpr("hub.node a", "node b", "hub.n na", "n nb", "hub.at ia", "at ib")
+            pairs = _bounded(pairs, percent)
         else:
             at = at.withColumn("low", F.min("class").over(group)).withColumn("high", F.max("class").over(group)).where("low <> high")
+            # prefixes have one order, so a pair that also shares the n-gram before this one meets there already
+            at = at.withColumn("previous", F.lag("h").over(Window.partitionBy("node").orderBy("at")))
             at = at.join(signatures.groupBy("node").agg(F.first("sketch").alias("sketch")), "node")
-            one, two = at.selectExpr("h", "node a", "n na", "at ia", "class ca", "sketch sa"), at.selectExpr("h", "node b", "n nb", "at ib", "class cb", "sketch sb")
+            one, two = at.selectExpr("h", "node a", "n na", "at ia", "class ca", "previous pa", "sketch sa"), at.selectExpr("h", "node b", "n nb", "at ib", "class cb", "previous pb", "sketch sb")
             near = f"100 * na >= {percent} * nb and 100 * nb >= {percent} * na"
             differ = " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH))
-            pairs = one.join(two, "h").where(f"a < b and ca <> cb and {near} and (100 + {percent}) * (na + nb - ({differ})) >= 2 * {percent} * (na + nb)")
-        pairs = stored(_bounded(pairs, percent).join(tried, ["a", "b"], "left_anti"))
+            met = one.join(two, "h").where(f"a < b and ca <> cb and not (pa is not null and pa <=> pb) and {near} and (100 + {percent}) * (na + nb - ({differ})) >= 2 * {percent} * (na + nb)")
+            pairs = _sharing(stored(met.select("a", "b", "na", "nb").distinct()), signatures, percent)
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
         if pairs.isEmpty():
             continue
         tried = tried.union(pairs)
