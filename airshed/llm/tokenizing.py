@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,8 @@ TOGETHER = 8
 class WordTokens(dict):
     """The packed token ids of words, worked out when a word is first looked up.
 
-    A word of ASCII letters, with or without one mark behind it, goes straight
-    to the model: these tokenizers lower-case it and part it from the mark.
+    These tokenizers lower-case words and part letters from marks, so marks
+    behind a word are looked up apart, and ASCII letters go straight to the model.
     """
 
     def __init__(self, tokenizer) -> None:
@@ -39,11 +40,11 @@ class WordTokens(dict):
         self._tokenizer, self._model = tokenizer, tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.isascii() and (word.isalpha() or (len(word) > 1 and word[:-1].isalpha() and word[-1] in ".,:;!?"))
-        if letters and word.isalpha():
+        letters = word.rstrip(punctuation)
+        if letters != word and letters.isalpha():
+            found = self[letters] + self[word[len(letters) :]]
+        elif word.isascii() and word.isalpha():
             found = array("I", [t.id for t in self._model.tokenize(word.lower())]).tobytes()
-        elif letters:
-            found = self[word[:-1]] + self[word[-1]]
         else:
             found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) > REMEMBERED:
