@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from airshed.functions import strict_minute
 from airshed.operators.merge import read_if_exists, upsert_latest
 from airshed.schemas import BRONZE_JSON
-from airshed.streaming.runner import run_until_drained
+from airshed.streaming.runner import kept, run_until_drained
 
 UNHEALTHY, HIGHEST = 150, 500
 #: Minutes between two alarms of one episode at most.
@@ -109,11 +109,9 @@ def stream_episodes(spark: SparkSession, src: str, table: str, checkpoint: str,
 
     def each(df: DataFrame, batch_id: int) -> None:
         rows = df.select("station_id", _at("started").alias("started_at"), _at("ended").alias("ended_at"), "readings", F.col("peak").alias("peak_us_aqi"))
-        rows = rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "month": F.trunc("started_at", "month")}).persist()
-        try:
-            upsert_latest(df.sparkSession, table, rows, ("station_id", "started_at"), ("batch_id",), ("month",))
-        finally:
-            rows.unpersist()
+        rows = rows.withColumns({"batch_id": F.lit(batch_id).cast("long"), "month": F.trunc("started_at", "month")})
+        with kept(rows) as changed:
+            upsert_latest(df.sparkSession, table, changed, ("station_id", "started_at"), ("batch_id",), ("month",))
 
     run_until_drained(changes.writeStream.outputMode("update").foreachBatch(each), checkpoint)
     return read_episodes(spark, table)

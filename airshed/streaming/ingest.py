@@ -19,7 +19,7 @@ from airshed.operators.cleaning import hourly_to_silver
 from airshed.operators.merge import partition_filter, read_if_exists
 from airshed.schemas import BRONZE_JSON, SILVER_HOURLY, SILVER_HOURLY_COLUMNS
 from airshed.sources.sinks import append_partitioned
-from airshed.streaming.runner import run_until_drained
+from airshed.streaming.runner import kept, run_until_drained
 
 KEY = ("station_id", "sensor_id", "timestamp")
 
@@ -46,21 +46,15 @@ def ingest_batch(
     tagged = bronze.withColumnRenamed("run_ts", "_run_ts")
     silver = hourly_to_silver(tagged, now, keys=("station_id", "sensor_id", "_file", "_run_ts"))
     if gate == "file":
-        # One verdict per file, partially aggregated; a micro-batch holds at most
-        # max_files_per_trigger files, so the verdicts are safe to broadcast.
+        # One verdict per file, partially aggregated.
         verdicts = silver.groupBy("_file").agg(F.count("us_aqi").alias("_present"))
-        flagged = silver.join(F.broadcast(verdicts), "_file")
+        flagged = silver.join(verdicts, "_file")
     elif gate == "record":
         flagged = silver.withColumn("_present", F.col("us_aqi").isNotNull().cast("long"))
     else:
         raise ValueError("gate must be 'file' or 'record'")
-    # The micro-batch is read by three actions below; keep it for their length
-    # (a lost block is recomputed from the batch's files).
-    flagged = flagged.persist()
-    try:
-        _write_batch(spark, flagged, dest, rejects, batch_id)
-    finally:
-        flagged.unpersist()
+    with kept(flagged) as rows:
+        _write_batch(spark, rows, dest, rejects, batch_id)
 
 
 def _write_batch(spark: SparkSession, flagged: DataFrame, dest: str, rejects: str, batch_id: int) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.operators.merge import upsert_latest
 from airshed.schemas import BRONZE_RECORD
 from airshed.sources.payload import flatten_payload, unusable_responses
-from airshed.streaming.runner import run_until_drained
+from airshed.streaming.runner import kept, run_until_drained
 
 
 def land_batch(
@@ -25,11 +25,12 @@ def land_batch(
 ) -> None:
     """Land one batch of responses: records upserted by response id, rejects set aside."""
     now = now or dt.datetime.now(dt.timezone.utc)
-    records = flatten_payload(responses, now).select(*[f.name for f in BRONZE_RECORD.fields])
-    upsert_latest(
-        spark, dest, records, ("response_id",), ("ingested_at",), ("run_date", "run_hour"), fmt="json"
-    )
-    unusable_responses(responses).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
+    with kept(responses) as polls:
+        records = flatten_payload(polls, now).select(*[f.name for f in BRONZE_RECORD.fields])
+        upsert_latest(
+            spark, dest, records, ("response_id",), ("ingested_at",), ("run_date", "run_hour"), fmt="json"
+        )
+        unusable_responses(polls).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
 
 
 def stream_responses_to_bronze(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airshed.functions import strict_minute
 from airshed.operators.merge import upsert_latest
 from airshed.schemas import BRONZE_JSON
-from airshed.streaming.runner import run_until_drained
+from airshed.streaming.runner import kept, run_until_drained
 
 ROLLUP_KEY = ("station_id", "observed_at")
 ROLLUP_VALUES = ("readings", "us_aqi", "european_aqi", "pm2_5")
@@ -61,7 +61,8 @@ def daily_station_rollup(
 
     def each(df: DataFrame, batch_id: int) -> None:
         updates = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        upsert_latest(df.sparkSession, table, updates, ROLLUP_KEY, ("batch_id",), ("observed_at",))
+        with kept(updates) as rows:
+            upsert_latest(df.sparkSession, table, rows, ROLLUP_KEY, ("batch_id",), ("observed_at",))
 
     run_until_drained(rollup.writeStream.outputMode("update").foreachBatch(each), checkpoint)
     return read_rollup(spark, table)
