@@ -24,12 +24,18 @@ from airshed.streaming.runner import kept, run_until_drained
 KEY = ("station_id", "sensor_id", "timestamp")
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols) -> object:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+def new_readings(accepted: DataFrame, held: DataFrame | None) -> DataFrame:
+    """The earliest run's record of every reading that ``held`` lacks; null keys compare equal.
+
+    Held readings enter the same grouping as keys without a record, so a batch
+    is shuffled once for both steps.
+    """
+    keep = [c for c in SILVER_HOURLY_COLUMNS if c not in KEY]
+    rows = accepted.select(*KEY, F.struct("_run_ts", *keep).alias("_r"))
+    if held is not None:
+        rows = rows.union(held.select(*KEY, F.lit(None).cast(rows.schema["_r"].dataType)))
+    first = rows.groupBy(*KEY).agg(F.min("_r").alias("_r"), F.count_if(F.col("_r").isNull()).alias("_held"))
+    return first.where("_held = 0").select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in keep]).select(*SILVER_HOURLY_COLUMNS)
 
 
 def ingest_batch(
@@ -62,21 +68,13 @@ def _write_batch(spark: SparkSession, flagged: DataFrame, dest: str, rejects: st
     rejected.drop("_present").write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
 
     accepted = flagged.where(F.col("_present") > 0)
-    keep = [c for c in SILVER_HOURLY_COLUMNS if c not in KEY]
-    first = accepted.groupBy(*KEY).agg(
-        F.min(F.struct("_run_ts", *[F.col(c) for c in keep])).alias("_r")
-    )
-    batch = first.select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in keep]).select(*SILVER_HOURLY_COLUMNS)
-
-    existing = read_if_exists(spark, dest)
-    touched = partition_filter(batch, ["date"])
+    touched = partition_filter(accepted, ["date"])
     if touched is None:
         return
-    if existing is not None:
-        # Only the day partitions this batch writes can hold its readings.
-        have = existing.where(touched).select(*KEY)
-        batch = batch.join(have, _null_safe(batch, have, KEY), "left_anti")
-    append_partitioned(batch, dest, "date")
+    existing = read_if_exists(spark, dest)
+    # Only the day partitions this batch writes can hold its readings.
+    held = None if existing is None else existing.where(touched)
+    append_partitioned(new_readings(accepted, held), dest, "date")
 
 
 def ingest_hourly_incremental(

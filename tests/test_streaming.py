@@ -11,7 +11,7 @@ from airshed.schemas import SILVER_HOURLY_COLUMNS
 from airshed.sources.payload import flatten_payload
 from airshed.plans import reference_sql
 from airshed.streaming import daily_station_rollup, ingest_hourly_incremental, stream_episodes, stream_responses_to_bronze, unhealthy_episodes
-from airshed.streaming.ingest import ingest_batch
+from airshed.streaming.ingest import ingest_batch, new_readings
 from airshed.streaming.rollup import daily_rollup
 from tests import golden
 from tests.compare import assert_frames_close, assert_same, duck
@@ -36,6 +36,18 @@ def test_file_gate_rejects_reading_without_aqi(spark, scratch):
     assert str(last.observed_at) == "2026-04-10" and last.us_aqi_7d_avg == 97.2
 
 
+def test_new_readings_need_one_shuffle_and_compare_null_keys(spark):
+    silver = cleaning.hourly_to_silver(golden.bronze_hourly(spark), keys=("station_id", "sensor_id", "run_ts"))
+    silver = silver.withColumnRenamed("run_ts", "_run_ts")
+    untimed = silver.limit(1).withColumns({"sensor_id": F.lit(99).cast("long"), "timestamp": F.lit(None).cast("string")})
+    every = silver.union(silver).union(untimed)
+    found = new_readings(every, None)
+    assert found.count() == silver.select("station_id", "sensor_id", "timestamp").distinct().count() + 1
+    assert new_readings(every, silver).select("sensor_id", "timestamp").collect() == [(99, None)]
+    plan = new_readings(silver, silver)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_restart_and_replay_add_nothing(spark, scratch):
     bronze = inputs.bronze_hourly(spark, data_dir("sf0.001"))
     a, b = bronze.where("run_ts < '2026-03-01'"), bronze.where("run_ts >= '2026-03-01'")
