@@ -14,9 +14,10 @@ Every pair at or above the threshold is found (no sampling, no bands):
    run of shared n-grams begins.
 
 Documents with equal sets are one node. Within the documents sharing a prefix
-n-gram, a hub is compared with the others first. Pairs already known to be in
-one component need no comparison, so large groups of copies cost about as
-many comparisons as they have members.
+n-gram, a hub is compared with the others first. The first hub is the document
+whose prefix n-grams are shared most, which is the one that edited copies have
+in common. Pairs already known to be in one component need no comparison, so
+large groups of copies cost about as many comparisons as they have members.
 """
 
 from __future__ import annotations
@@ -118,18 +119,19 @@ def _signatures(texts: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _members(signatures: DataFrame) -> DataFrame:
-    """Nodes by the prefix n-grams that at least two of them hold."""
+    """Nodes by the prefix n-grams that at least two of them hold; weight sums up how many hold each n-gram of a node."""
     nodes = signatures.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     rows = nodes.select("node", "n", F.posexplode("prefix").alias("at", "h"))
-    return rows.withColumn("holders", F.count("*").over(Window.partitionBy("h"))).where("holders > 1").drop("holders")
+    shared = rows.withColumn("holders", F.count("*").over(Window.partitionBy("h"))).where("holders > 1")
+    return shared.withColumn("weight", F.sum("holders").over(Window.partitionBy("node"))).drop("holders")
 
 
 def _bounded(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs whose lengths and prefix matches still allow the threshold.
+    """Distinct pairs with a hub whose lengths and matches under that hub allow the threshold.
 
     With sizes na and nb, the overlap has to be at least t / (1 + t) * (na + nb).
-    All elements shared up to the end of the shorter-reaching prefix are among
-    the counted matches, so what lies behind the prefixes bounds the rest.
+    N-grams that a pair shares under another hub are not counted here, so a
+    similar pair can be missing. It is compared after the rounds of hubs.
     """
     return (
         pairs.where(f"a <> b and 100 * least(na, nb) >= {percent} * greatest(na, nb)")
@@ -222,7 +224,8 @@ def _links(texts: DataFrame, signatures: DataFrame, members: DataFrame, n: int,
     for step in range(HUB_ROUNDS + 1):
         at = members.join(components(links), "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component") if step else members.withColumn("class", F.col("node"))
         if step < HUB_ROUNDS:
-            rank = F.struct(F.xxhash64("node", F.lit(step)), "node", "n", "at", "class")
+            first = F.xxhash64("node", F.lit(step)) if step else -F.col("weight")
+            rank = F.struct(first.alias("first"), "node", "n", "at", "class")
             hub = F.min(rank).over(group)
             pairs = at.withColumn("hub", hub).where("class <> hub.class").selectExpr("hub.node a", "node b", "hub.n na", "n nb", "hub.at ia", "at ib")
             pairs = _bounded(pairs, percent)
