@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.storage import stored
+from airshed.llm.storage import frees_steps, stored
 from airshed.llm.words import grams, slices, words
 from airshed.sources.workspace import checkpointed
 
@@ -79,6 +79,7 @@ def align(one: np.ndarray, two: np.ndarray, match: float = 1.0, other: float = -
     return best
 
 
+@frees_steps
 def find_leaks(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text", least: float = 0.6
 ) -> DataFrame:

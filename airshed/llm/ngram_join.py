@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.components import components
-from airshed.llm.storage import stored
+from airshed.llm.storage import frees_steps, stored
 from airshed.llm.words import grams, mix, shingle_sets, slices, words
 from airshed.sources.workspace import checkpointed
 
@@ -187,6 +187,7 @@ def _suffix_allows(one: np.ndarray, two: np.ndarray, need: int, depth: int = 3)
     return room(one, two, depth) >= need
 
 
+@frees_steps
 def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` / 100 or more.
 

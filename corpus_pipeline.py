@@ -7,6 +7,7 @@ stage's input. The last stage returns each document's tokens instead.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,16 @@ from airshed.sources.workspace import run_dir, table_path
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a stored number each, since ids can be missing or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    """The documents with a lasting identity each, since ids can be missing or repeated.
+
+    Rows of Parquet files have one in their file and their place in it, so
+    they need no copy. Documents from elsewhere are stored first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    try:
+        return docs.withColumn("_row", place)
+    except AnalysisException:
+        return stored(docs).withColumn("_row", place)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
