@@ -37,7 +37,7 @@ from airshed.sources.workspace import checkpointed
 #: Entries of the table of frequent n-grams. It only orders n-grams, so its size never changes a result.
 FREQUENT = 1 << 17
 #: How often an n-gram stands among those a task counts together before it is reported as frequent, and how many those are.
-REPORT, HELD = 6, 1 << 21
+REPORT, HELD = 6, 1 << 20
 #: Rounds in which one hub per shared n-gram is compared, before all remaining pairs are.
 HUB_ROUNDS = 2
 #: 64-bit words of a document's sketch. It only rules pairs out, so its size never changes a result.
@@ -220,7 +220,8 @@ def _links(texts: DataFrame, signatures: DataFrame, members: DataFrame, n: int,
             yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
     group = Window.partitionBy("h")
-    links = members.sparkSession.createDataFrame([], "a long, b long")
+    # a range, since a table made from Python rows would start further Python workers on every executor
+    links = members.sparkSession.range(0).selectExpr("id a", "id b")
     tried = links
     for step in range(HUB_ROUNDS + 1):
         at = members.join(components(links), "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component") if step else members.withColumn("class", F.col("node"))

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 #: Characters up to which a text is encoded at once.
 LEAF = 1 << 15
-#: Words whose tokens a Python process remembers, and the longest of them; a matter of speed and memory only.
-REMEMBERED, LONGEST_WORD = 1 << 19, 64
+#: Words whose tokens a Python process remembers, also while it waits for other work, and the longest of them; a matter of speed and memory only.
+REMEMBERED, LONGEST_WORD = 1 << 17, 64
 #: Characters on either side of a join in the first window.
 WINDOW = 128
 #: Pieces of a long text that are encoded in parallel, to bound a task's memory.
