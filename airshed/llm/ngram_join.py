@@ -11,7 +11,7 @@ Every pair at or above the threshold is found (no sampling, no bands):
    filter that compares how a pivot splits both sets. Where all remaining
    documents of a shared n-gram are compared, sketches of the sets rule most
    pairs out before they become rows, and a pair becomes a row only where a
-   run of shared n-grams begins.
+   run of shared n-grams begins, early enough for it to be the first one.
 
 Documents with equal sets are one node. Within the documents sharing a prefix
 n-gram, a hub is compared with the others first. The first hub is the document
@@ -143,6 +143,7 @@ def _bounded(pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+@frees_steps
 def _sharing(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs whose prefixes share enough n-grams to allow the threshold; the rest of the longer set bounds what can follow."""
     wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
@@ -152,8 +153,14 @@ def _sharing(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame
     return pairs.join(one, "a").join(two, "b").where(f"(100 + {percent}) * ({room}) >= {percent} * (na + nb)").select("a", "b")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets reach the threshold."""
+@frees_steps
+def _similar(pairs: DataFrame, texts: DataFrame, signatures: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs whose full sets reach the threshold. The sets are kept only until they are compared."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (p for whole in batches for p in slices(whole, "text")):
+            sets = [s for s in shingle_sets(batch.column("text"), n) if len(s)]
+            yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,6 +177,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 found.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.bool_())], ["a", "b", "similar"])
 
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    ids = signatures.select("id", "node").join(wanted, "node").groupBy("node").agg(F.min("id").alias("least")).select("least").distinct()
+    sets = texts.join(ids, texts["id"].eqNullSafe(ids["least"]), "left_semi").select("text").mapInArrow(shingles, "node long, shingles binary")
+    sets = stored(sets.dropDuplicates(["node"]))
     x, y = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long, similar boolean").where("similar").drop("similar")
 
@@ -213,12 +224,6 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def _links(texts: DataFrame, signatures: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
     """Verified links enough to connect every component."""
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (p for whole in batches for p in slices(whole, "text")):
-            sets = [s for s in shingle_sets(batch.column("text"), n) if len(s)]
-            yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
-
     group = Window.partitionBy("h")
     # a range, since a table made from Python rows would start further Python workers on every executor
     links = members.sparkSession.range(0).selectExpr("id a", "id b")
@@ -239,15 +244,13 @@ def _links(texts: DataFrame, signatures: DataFrame, members: DataFrame, n: int,
             one, two = at.selectExpr("h", "node a", "n na", "at ia", "class ca", "previous pa", "sketch sa"), at.selectExpr("h", "node b", "n nb", "at ib", "class cb", "previous pb", "sketch sb")
             near = f"100 * na >= {percent} * nb and 100 * nb >= {percent} * na"
             differ = " + ".join(f"bit_count(sa[{i}] ^ sb[{i}])" for i in range(SKETCH))
-            met = one.join(two, "h").where(f"a < b and ca <> cb and not (pa is not null and pa <=> pb) and {near} and (100 + {percent}) * (na + nb - ({differ})) >= 2 * {percent} * (na + nb)")
+            # before the first n-gram that a pair shares it shares none, so what follows there has to suffice
+            first = f"(100 + {percent}) * least(na - ia, nb - ib) >= {percent} * (na + nb)"
+            met = one.join(two, "h").where(f"a < b and ca <> cb and not (pa is not null and pa <=> pb) and {near} and {first} and (100 + {percent}) * (na + nb - ({differ})) >= 2 * {percent} * (na + nb)")
             pairs = _sharing(stored(met.select("a", "b", "na", "nb").distinct()), signatures, percent)
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
         if pairs.isEmpty():
             continue
         tried = tried.union(pairs)
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        ids = signatures.select("id", "node").join(wanted, "node").groupBy("node").agg(F.min("id").alias("least")).select("least").distinct()
-        sets = texts.join(ids, texts["id"].eqNullSafe(ids["least"]), "left_semi").select("text").mapInArrow(shingles, "node long, shingles binary")
-        sets = stored(sets.dropDuplicates(["node"]))
-        links = stored(links.union(_similar(pairs, sets, percent)))
+        links = stored(links.union(_similar(pairs, texts, signatures, n, percent)))
     return links
