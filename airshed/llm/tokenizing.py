@@ -1,6 +1,7 @@
 """Encode texts to byte-pair tokens and back, long texts in parallel pieces.
 
-A long text is halved until its pieces are short. The pieces are encoded in
+A long text is cut at white space, which no token crosses. A stretch that is
+long without any is halved until its pieces are short. These are encoded in
 parallel and joined pairwise up the tree. Around each join a window is encoded
 anew and widened until it agrees, token for token, with both sides; at the
 latest when it covers them whole. So ids equal those of encoding at once.
@@ -9,7 +10,9 @@ latest when it covers them whole. So ids equal those of encoding at once.
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from functools import cache
 from string import punctuation
 
@@ -22,6 +25,10 @@ from pyspark.sql import functions as F
 LEAF = 1 << 15
 #: Words whose tokens a Python process remembers, also while it waits for other work, and the longest of them; a matter of speed and memory only.
 REMEMBERED, LONGEST_WORD = 1 << 17, 64
+#: Whether a word has only letters up to U+00FF, whose lower case and composed form are the same everywhere.
+PLAIN = re.compile("[A-Za-zªµºÀ-ÖØ-öø-ÿ]+").fullmatch
+#: The characters that stand for bytes without a visible character of their own, as far as such letters have them.
+HIDDEN = {128 + i: 290 + i for i in range(33)} | {173: 323}
 #: Characters on either side of a join in the first window.
 WINDOW = 128
 #: Pieces of a long text that are encoded in parallel, to bound a task's memory.
@@ -32,28 +39,34 @@ class WordTokens(dict):
     """The packed token ids of words, worked out when a word is first looked up.
 
     These tokenizers lower-case words and part letters from marks, so marks
-    behind a word are looked up apart, and ASCII letters go straight to the model.
+    behind a word are looked up apart, and plain letters go straight to the model.
+    Each time half of the room is full, words not met since the last time are forgotten.
     """
 
     def __init__(self, tokenizer) -> None:
         super().__init__({"": b""})
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._tokenizer, self._model, self._older = tokenizer, tokenizer.model, {}
 
     def __missing__(self, word: str) -> bytes:
-        letters = word.rstrip(punctuation)
-        if letters != word and letters.isalpha():
-            found = self[letters] + self[word[len(letters) :]]
-        elif word.isascii() and word.isalpha():
-            found = array("I", [t.id for t in self._model.tokenize(word.lower())]).tobytes()
-        else:
-            found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(self) > REMEMBERED:
+        found = self._older.pop(word, None)
+        if found is None:
+            found = self._look_up(word)
+        if 2 * len(self) > REMEMBERED:
+            self._older = dict(self)
             self.clear()
-            self[""] = b""
         if len(word) <= LONGEST_WORD:
             self[word] = found
         return found
 
+    def _look_up(self, word: str) -> bytes:
+        letters = word.rstrip(punctuation)
+        if letters != word and letters.isalpha():
+            return self[letters] + self[word[len(letters) :]]
+        if PLAIN(word):
+            signs = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(HIDDEN)
+            return array("I", [t.id for t in self._model.tokenize(signs)]).tobytes()
+        return array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
 
 class WordEncoder:
     """A tokenizer that remembers the tokens of words it has met.
@@ -69,11 +82,22 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._words = WordTokens(self.tokenizer)
+        # without a decoder, a text is its tokens with blanks between them
+        self._names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())] if self.tokenizer.decoder is None else []
+        if None in self._names:
+            self._names = []
 
     def ids(self, text: str) -> bytes:
         """The packed token ids of a text."""
         return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def text(self, ids: bytes) -> str:
+        """The text of packed token ids, special tokens included."""
+        found = np.frombuffer(ids, "<u4")
+        if len(found) and found.max() < len(self._names):
+            return " ".join(map(self._names.__getitem__, found.tolist()))
+        return self.tokenizer.decode(found.tolist(), skip_special_tokens=False)
+
     def spans(self, text: str, parts: list[tuple[int, int]]) -> list[np.ndarray]:
         """The tokens of each part of a text as rows of (id, start, end), places counted in the whole text.
 
@@ -133,9 +157,21 @@ def encode_long(text: str, encoder: WordEncoder, leaf: int = LEAF, window: int =
     return parts[0][:, 0]
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """A text cut behind white space into parts of up to ``LEAF`` characters; longer ones have white space at their end only."""
+    low = 0
+    while len(text) - low > LEAF:
+        cut = max(text.rfind(c, low, low + LEAF) for c in " \n")
+        if cut < 0:
+            cut = min((at for c in " \n" if (at := text.find(c, low + LEAF)) >= 0), default=len(text) - 1)
+        yield text[low : cut + 1]
+        low = cut + 1
+    yield text[low:]
+
+
 def _packed(text: str, encoder: WordEncoder) -> bytes:
     """Token ids of a text as little-endian unsigned 32-bit integers."""
-    return encoder.ids(text) if len(text) <= LEAF else encode_long(text, encoder).astype("<u4").tobytes()
+    return b"".join(encoder.ids(part) if len(part) <= LEAF else encode_long(part, encoder).astype("<u4").tobytes() for part in _stretches(text))
 
 
 def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", into: str = "token_ids") -> DataFrame:
@@ -159,7 +195,7 @@ def decode(tokens: DataFrame, tokenizer: str, ids_col: str = "token_ids", into:
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
         found = load_encoder(tokenizer)
-        return pd.Series([found.tokenizer.decode(np.frombuffer(t or b"", "<u4").tolist(), skip_special_tokens=False) for t in ids], dtype=object)
+        return pd.Series([found.text(t or b"") for t in ids], dtype=object)
 
     return tokens.withColumn(into, text(F.col(ids_col)))
 
